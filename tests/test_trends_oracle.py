@@ -1,0 +1,22 @@
+"""Trend and refresh jobs against their DuckDB reference SQL."""
+
+import pytest
+
+from snaptrends.plans import jobs
+from tests.compare import assert_same_rows, duck_frame, reference_sql
+from tests.conftest import scale_dir
+
+TREND_JOBS = [
+    "current_window", "prior_window", "run_freshness", "linked_stats", "current_totals",
+    "prior_totals", "window_means", "top_titles", "period_delta", "leaderboard", "top_history",
+    "rising_titles", "falling_titles", "newcomers", "newcomer_board", "latest_titles",
+    "stale_titles", "refresh_queue",
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", TREND_JOBS)
+def test_matches_reference_sql(spark, name, scale):
+    store = scale_dir(scale)
+    result = getattr(jobs, name)(spark, store)
+    assert_same_rows(result, duck_frame(store, reference_sql(name)))
