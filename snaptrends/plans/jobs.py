@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snaptrends.operators import refresh, trends, windows
-from snaptrends.sources.store import read_tables
+from snaptrends.operators import approx, captures, extract, history, quality, refresh, trends, unlinked, windows
+from snaptrends.session import scratch_path
+from snaptrends.sources.store import read_captures, read_tables
 
 
 def current_window(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -102,3 +103,134 @@ def stale_titles(spark: SparkSession, store_dir: str) -> DataFrame:
 def refresh_queue(spark: SparkSession, store_dir: str) -> DataFrame:
     """Up to ten stale titles still listed in the newest run."""
     return refresh.refresh_queue(read_tables(spark, store_dir))
+
+
+# --- store health -----------------------------------------------------------------
+
+def check_stats(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Counter rows breaking a store rule, with the first rule broken."""
+    return quality.check_stats(read_tables(spark, store_dir))
+
+
+def check_listings(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Listings breaking a store rule, with the first rule broken."""
+    return quality.check_listings(read_tables(spark, store_dir))
+
+
+def check_titles(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Titles breaking a store rule, with the first rule broken."""
+    return quality.check_titles(read_tables(spark, store_dir))
+
+
+def dedupe_stats(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Writes the counter table without repeated deliveries, partitioned by run, and reads it back."""
+    out = scratch_path(spark, "dedupe_stats")
+    quality.write_by_run(quality.dedupe_stats(read_tables(spark, store_dir).listing_stats), out)
+    return spark.read.parquet(out).select("listing_id", "run_id", "supply", "demand")
+
+
+def empty_runs(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Registered runs without any counters."""
+    return quality.empty_runs(read_tables(spark, store_dir))
+
+
+def run_summary(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Per-run health figures."""
+    return quality.run_summary(read_tables(spark, store_dir))
+
+
+def clean_media_urls(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Stored trailer links with embed markup unwrapped."""
+    return quality.clean_media_urls(read_tables(spark, store_dir).titles)
+
+
+def late_stats(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Counter rows that arrived after rows of a newer run."""
+    return quality.late_stats(read_tables(spark, store_dir).listing_stats)
+
+
+def unlinked_popular(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Popular listings of the last 24 hours that no title report counts."""
+    return unlinked.unlinked_popular(read_tables(spark, store_dir))
+
+
+# --- history ------------------------------------------------------------------------
+
+def leaderboard_history(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The leaderboard as of every stored run."""
+    return history.leaderboard_history(read_tables(spark, store_dir))
+
+
+def delta_history(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Every title's day-over-day change as of every stored run."""
+    return history.delta_history(read_tables(spark, store_dir))
+
+
+def top_streaks(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Longest run of consecutive top-ten reports per title."""
+    return history.top_streaks(read_tables(spark, store_dir))
+
+
+def title_rank_moves(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Rank changes between consecutive top-ten reports."""
+    return history.title_rank_moves(read_tables(spark, store_dir))
+
+
+def daily_title_means(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Each title's rounded mean run popularity per day."""
+    return history.daily_title_means(read_tables(spark, store_dir))
+
+
+def listing_lifecycle(spark: SparkSession, store_dir: str) -> DataFrame:
+    """First and last sighting, run count and peak counters per listing."""
+    return history.listing_lifecycle(read_tables(spark, store_dir))
+
+
+# --- large-table counting -----------------------------------------------------------
+
+def approx_title_listings(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Distinct listings counted per title over the whole history."""
+    return approx.title_listing_counts(read_tables(spark, store_dir))
+
+
+def supply_quantiles(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Median and 90th percentile of supply and demand per run."""
+    return approx.supply_quantiles(read_tables(spark, store_dir))
+
+
+def approx_top_titles(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The ten most popular titles of the last 24 hours."""
+    return approx.approx_top_titles(read_tables(spark, store_dir))
+
+
+# --- captured documents ---------------------------------------------------------------
+
+def capture_status(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Per capture run and kind: documents, failures, distinct URLs and repeats."""
+    return captures.capture_status(read_captures(spark, store_dir))
+
+
+def capture_page_inventory(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Listing pages fetched per capture run, in visiting order."""
+    return captures.capture_page_inventory(read_captures(spark, store_dir))
+
+
+def register_runs(spark: SparkSession, store_dir: str) -> DataFrame:
+    """New crawl runs for capture runs not yet stored."""
+    return captures.register_runs(read_captures(spark, store_dir), read_tables(spark, store_dir).crawl_runs)
+
+
+def listing_observations(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Counters read from the listing pages of capture runs."""
+    return extract.listing_observations(read_captures(spark, store_dir), read_tables(spark, store_dir).crawl_runs)
+
+
+def listing_details(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Fields read from captured listing detail pages."""
+    return extract.listing_details(read_captures(spark, store_dir)).select(
+        "listing_id", "name", "uploaded_at", "size_bytes", "title_id")
+
+
+def metadata_records(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Cleaned metadata of captured responses that found their title."""
+    return extract.metadata_records(read_captures(spark, store_dir))

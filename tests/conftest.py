@@ -11,7 +11,8 @@ DATA_DIR = os.environ["TEST_DATA_DIR"]
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[*]", app_name="snaptrends-tests",
-                            conf={"spark.sql.shuffle.partitions": "8"})
+                            conf={"spark.sql.shuffle.partitions": "8",
+                                  "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="snaptrends-tests-")
