@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snaptrends.operators import approx, captures, extract, history, quality, refresh, trends, unlinked, windows
+from snaptrends.operators import (
+    approx, captures, extract, history, quality, refresh, reports, trends, unlinked, windows,
+)
 from snaptrends.session import scratch_path
 from snaptrends.sources.store import read_captures, read_tables
 
@@ -234,3 +236,22 @@ def listing_details(spark: SparkSession, store_dir: str) -> DataFrame:
 def metadata_records(spark: SparkSession, store_dir: str) -> DataFrame:
     """Cleaned metadata of captured responses that found their title."""
     return extract.metadata_records(read_captures(spark, store_dir))
+
+
+# --- publishing -----------------------------------------------------------------------
+
+def report_bundle(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The three published reports as JSON arrays, stamped with the newest run's time."""
+    return reports.report_bundle(read_tables(spark, store_dir))
+
+
+def display_rows(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Display text of every published report row."""
+    return reports.display_rows(read_tables(spark, store_dir))
+
+
+def named_views(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Registers the twelve reports as views and returns each view's row count, read through the views."""
+    names = reports.named_views(spark, read_tables(spark, store_dir))
+    sql = " UNION ALL ".join(f"SELECT '{n}' AS view, count(*) AS row_count FROM {n}" for n in names)
+    return spark.sql(sql)
