@@ -9,9 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from snaptrends.operators import (
-    approx, captures, extract, history, quality, refresh, reports, trends, unlinked, windows,
+    approx, captures, extract, history, ingest, quality, refresh, reports, trends, unlinked, windows,
 )
+from snaptrends.sources.layered import LayeredStore
 from snaptrends.session import scratch_path
 from snaptrends.sources.store import read_captures, read_tables
 
@@ -255,3 +258,41 @@ def named_views(spark: SparkSession, store_dir: str) -> DataFrame:
     names = reports.named_views(spark, read_tables(spark, store_dir))
     sql = " UNION ALL ".join(f"SELECT '{n}' AS view, count(*) AS row_count FROM {n}" for n in names)
     return spark.sql(sql)
+
+
+# --- ingest ---------------------------------------------------------------------------
+
+def _ingest_plan(spark: SparkSession, store_dir: str):
+    return ingest.plan_ingest(read_tables(spark, store_dir), read_captures(spark, store_dir))
+
+
+def new_listings(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Listings first seen in the capture runs that pass validation."""
+    plan = _ingest_plan(spark, store_dir)
+    return plan.listings.where(F.col("reject").isNull()).select(*ingest.LISTING_COLUMNS)
+
+
+def new_titles(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Titles first linked from new listings, with metadata or a placeholder."""
+    plan = _ingest_plan(spark, store_dir)
+    return plan.titles.where(F.col("reject").isNull()).select(*ingest.TITLE_COLUMNS)
+
+
+def ingest_rejects(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Every captured row the ingest refuses, with target table and reason."""
+    return ingest.rejects_of(_ingest_plan(spark, store_dir))
+
+
+def metadata_refresh(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Writes the titles table after refreshing queued stale titles, and reads it back."""
+    tables = read_tables(spark, store_dir)
+    records = extract.metadata_records(read_captures(spark, store_dir))
+    out = scratch_path(spark, "titles")
+    ingest.metadata_refresh(tables, records).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def ingest_batch(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Ingests all capture runs into a new layered store; rows appended and rejected per table and run."""
+    store = LayeredStore(spark, store_dir, scratch_path(spark, "store"))
+    return ingest.ingest_batch(spark, store, read_captures(spark, store_dir))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -31,22 +34,45 @@ def build_session(master: str | None = None, app_name: str = "snaptrends",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder for written intermediate tables and checkpoints.
 
-    Jobs that write intermediate tables or checkpoints put them under this folder,
-    which must be reachable from every executor (HDFS, object store, shared volume).
+    This is ``spark.checkpoint.dir`` when set, else the folder given to
+    ``SparkContext.setCheckpointDir``.  It must be reachable from every executor
+    (HDFS, object store or a shared volume).
     """
     root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        try:
-            root = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            root = None
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> None:
+    """Use ``fallback`` for checkpoints only when the session names no checkpoint folder."""
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(configured or fallback)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique path under :func:`shared_dir` for one job's written tables."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> str:
+    """Make this package importable on every executor (needed by the HTML parsing step).
+
+    Zips the installed package and registers the archive with ``addPyFile``; on a
+    cluster where the package is already installed on the executors this is harmless.
+    """
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="snaptrends-pkg-"), "snaptrends.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    return archive

@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from snaptrends.session import build_session
+from snaptrends.session import build_session, ensure_checkpoint_dir, ship_package
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 
@@ -14,10 +14,8 @@ def spark():
                             conf={"spark.sql.shuffle.partitions": "8",
                                   "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="snaptrends-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="snaptrends-tests-"))
+    ship_package(session)
     yield session
 
 
