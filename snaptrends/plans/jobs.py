@@ -8,13 +8,16 @@ columns.  ``as_of`` defaults to the newest crawl run's ``taken_at`` throughout.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
 from snaptrends.operators import (
     approx, captures, extract, history, ingest, quality, refresh, reports, trends, unlinked, windows,
 )
+from snaptrends.schemas import CAPTURES, LISTING_STATS
 from snaptrends.sources.layered import LayeredStore
+from snaptrends.streaming import captures as capture_stream
+from snaptrends.streaming import stats as stats_stream
+from snaptrends.streaming.state import file_stream
 from snaptrends.session import scratch_path
 from snaptrends.sources.store import read_captures, read_tables
 
@@ -296,3 +299,48 @@ def ingest_batch(spark: SparkSession, store_dir: str) -> DataFrame:
     """Ingests all capture runs into a new layered store; rows appended and rejected per table and run."""
     store = LayeredStore(spark, store_dir, scratch_path(spark, "store"))
     return ingest.ingest_batch(spark, store, read_captures(spark, store_dir))
+
+
+# --- streaming ------------------------------------------------------------------------
+
+def _static_tables(spark: SparkSession, store_dir: str):
+    return read_tables(spark, store_dir)
+
+
+def run_totals_stream(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Streams the counter table through the per-run totals job and returns the maintained totals."""
+    work = scratch_path(spark, "run_totals_stream")
+    stream = file_stream(spark, store_dir, LISTING_STATS, "listing_stats.parquet")
+    stats_stream.start_run_totals(spark, stream, _static_tables(spark, store_dir), work,
+                                  f"{work}/_checkpoint").awaitTermination()
+    return stats_stream.run_totals(spark, work)
+
+
+def report_stream(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Streams the counter table through the report publisher and returns the last published bundle."""
+    work = scratch_path(spark, "report_stream")
+    tables = _static_tables(spark, store_dir)
+    published_at = windows.resolve_as_of(tables.crawl_runs, None)
+    stream = file_stream(spark, store_dir, LISTING_STATS, "listing_stats.parquet")
+    stats_stream.start_report_stream(spark, stream, tables, work, f"{work}/_checkpoint",
+                                     published_at).awaitTermination()
+    return stats_stream.published_reports(spark, work)
+
+
+def capture_stream_observations(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Streams the captures through the page parser and returns the maintained counters."""
+    work = scratch_path(spark, "capture_stream")
+    stream = file_stream(spark, store_dir, CAPTURES, "captures.parquet")
+    capture_stream.start_capture_observations(spark, stream, read_tables(spark, store_dir).crawl_runs, work,
+                                              f"{work}/_checkpoint").awaitTermination()
+    return capture_stream.capture_observations(spark, work)
+
+
+def ingest_stream(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Streams the captures into a new layered store and returns the counter rows it appended."""
+    work = scratch_path(spark, "ingest_stream")
+    store = LayeredStore(spark, store_dir, f"{work}/store")
+    stream = file_stream(spark, store_dir, CAPTURES, "captures.parquet")
+    capture_stream.start_ingest_stream(spark, stream, store, f"{work}/state", f"{work}/_checkpoint").awaitTermination()
+    capture_stream.flush_ingest(spark, store, f"{work}/state")
+    return store.appended("listing_stats").select("listing_id", "run_id", "supply", "demand")
