@@ -24,12 +24,17 @@ MEASURES = {"total", "supply", "demand", "prior_total", "delta"}
 
 
 def report_frames(tables: Tables, as_of: dt.datetime | None = None, k: int = 10) -> dict[str, DataFrame]:
-    """The three published reports for one ``as_of``."""
+    """The three published reports for one ``as_of``.
+
+    They share one per-title summary of both windows, materialised once in the
+    checkpoint folder, so the counter rows are read and shuffled once for all three.
+    """
     as_of = resolve_as_of(tables.crawl_runs, as_of)
+    summary = trends.period_summary(tables, as_of).checkpoint()
     return {
-        "popular": trends.leaderboard(tables, as_of, k),
-        "rising": trends.rising_titles(tables, as_of, k),
-        "falling": trends.falling_titles(tables, as_of, k),
+        "popular": trends.leaderboard(tables, as_of, k, summary=summary),
+        "rising": trends.rising_titles(tables, as_of, k, summary=summary),
+        "falling": trends.falling_titles(tables, as_of, k, summary=summary),
     }
 
 

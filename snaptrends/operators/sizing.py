@@ -24,3 +24,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
 def bounded_broadcast(df: DataFrame) -> DataFrame:
     """Broadcast a side whose size is bounded by construction (for example a top-k)."""
     return F.broadcast(df)
+
+
+def run_side(runs: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT):
+    """Size check and run-id bounds of a set of runs, in one small aggregation.
+
+    Returns ``(side, low, high)``: ``side`` is ``runs``, broadcast when at most
+    ``max_rows`` rows; ``low``/``high`` bound its ``run_id`` values (None when empty)
+    so callers can add a range predicate that reaches the fact-table scan.
+    """
+    stats = runs.agg(F.count(F.lit(1)).alias("n"), F.min("run_id").alias("lo"), F.max("run_id").alias("hi")).first()
+    side = F.broadcast(runs) if stats["n"] <= max_rows else runs
+    return side, stats["lo"], stats["hi"]

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from snaptrends.functions.exact import rounded_mean, rounded_mean_difference
 from snaptrends.operators.ranking import top_ranked
-from snaptrends.operators.sizing import bounded_broadcast, broadcast_if_small
+from snaptrends.operators.sizing import bounded_broadcast, run_side
 from snaptrends.operators.windows import CURRENT, DAY, PRIOR, current_window, period_runs, prior_window, resolve_as_of
 from snaptrends.schemas import TITLE_ATTRIBUTES
 from snaptrends.sources.store import Tables
@@ -43,8 +43,13 @@ def linked_rows(tables: Tables, runs: DataFrame, carry: tuple[str, ...] = ()) ->
     ``runs`` holds ``run_id`` plus the ``carry`` columns, which are copied onto each
     row.  The title id is not yet checked against ``titles``.
     """
-    run_side = broadcast_if_small(runs.select("run_id", *carry))
-    stats = tables.listing_stats.join(run_side, "run_id")
+    side, low, high = run_side(runs.select("run_id", *carry))
+    stats = tables.listing_stats
+    if low is not None:
+        # Redundant with the join, but a literal range reaches the Parquet scan and
+        # skips row groups and run partitions outside the window.
+        stats = stats.where(F.col("run_id").between(low, high))
+    stats = stats.join(side, "run_id")
     links = tables.listings.where(F.col("title_id").isNotNull()).select("listing_id", "title_id")
     return stats.join(links, "listing_id").distinct()
 
@@ -151,13 +156,13 @@ def _with_title_columns(top: DataFrame, titles: DataFrame) -> DataFrame:
 
 
 def leaderboard(tables: Tables, as_of: dt.datetime | None = None, k: int = 10,
-                span: dt.timedelta = DAY) -> DataFrame:
+                span: dt.timedelta = DAY, summary: DataFrame | None = None) -> DataFrame:
     """Top ``k`` titles by current mean total that also have a prior-window mean.
 
     The limit comes first: a top title without prior data is dropped and not
     replaced, so there may be fewer than ``k`` rows.
     """
-    summary = period_summary(tables, as_of, span)
+    summary = summary if summary is not None else period_summary(tables, as_of, span)
     means = _means(summary)
     top = means.orderBy(*_by_total()).limit(k)
     kept = (_deltas(top).select("title_id", "total", "supply", "demand", "prior_total", "delta"))
@@ -166,8 +171,9 @@ def leaderboard(tables: Tables, as_of: dt.datetime | None = None, k: int = 10,
     return ranked.select("title_id", "total", "supply", "demand", *TITLE_COLUMNS, "prior_total", "delta", "rank")
 
 
-def _delta_board(tables: Tables, as_of, k, span, rising: bool) -> DataFrame:
-    deltas = _deltas(period_summary(tables, as_of, span)).select("title_id", "prior_total", "total", "delta")
+def _delta_board(tables: Tables, as_of, k, span, rising: bool, summary: DataFrame | None = None) -> DataFrame:
+    summary = summary if summary is not None else period_summary(tables, as_of, span)
+    deltas = _deltas(summary).select("title_id", "prior_total", "total", "delta")
     order = [F.col("delta").desc() if rising else F.col("delta").asc(), F.col("title_id").asc()]
     top = top_ranked(deltas, order, k)
     board = _with_title_columns(top, tables.titles)
@@ -175,15 +181,15 @@ def _delta_board(tables: Tables, as_of, k, span, rising: bool) -> DataFrame:
 
 
 def rising_titles(tables: Tables, as_of: dt.datetime | None = None, k: int = 10,
-                  span: dt.timedelta = DAY) -> DataFrame:
+                  span: dt.timedelta = DAY, summary: DataFrame | None = None) -> DataFrame:
     """The ``k`` titles with the largest change in mean total (sign ignored), with metadata."""
-    return _delta_board(tables, as_of, k, span, rising=True)
+    return _delta_board(tables, as_of, k, span, rising=True, summary=summary)
 
 
 def falling_titles(tables: Tables, as_of: dt.datetime | None = None, k: int = 10,
-                   span: dt.timedelta = DAY) -> DataFrame:
+                   span: dt.timedelta = DAY, summary: DataFrame | None = None) -> DataFrame:
     """The ``k`` titles with the smallest change in mean total (sign ignored), with metadata."""
-    return _delta_board(tables, as_of, k, span, rising=False)
+    return _delta_board(tables, as_of, k, span, rising=False, summary=summary)
 
 
 def newcomers(tables: Tables, as_of: dt.datetime | None = None, k: int = 10,
