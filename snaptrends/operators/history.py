@@ -24,6 +24,8 @@ from snaptrends.functions.exact import rounded_mean, rounded_mean_difference
 from snaptrends.operators.sizing import broadcast_if_small
 from snaptrends.operators.trends import title_run_totals
 from snaptrends.operators.windows import CURRENT, DAY, PRIOR
+
+NEXT = "next"
 from snaptrends.sources.store import Tables
 
 def _bucket(ts_col: str, span: dt.timedelta):
@@ -32,21 +34,27 @@ def _bucket(ts_col: str, span: dt.timedelta):
     return F.floor(seconds / F.lit(int(span.total_seconds()))).cast("bigint")
 
 
-def as_of_pairs(crawl_runs: DataFrame, span: dt.timedelta = DAY) -> DataFrame:
+def as_of_pairs(crawl_runs: DataFrame, span: dt.timedelta = DAY, with_next: bool = False) -> DataFrame:
     """``(as_of_run, as_of_at, run_id, period)`` for every run as ``as_of``.
 
     Only runs with ``taken_at <= as_of`` are visible; ``period`` is ``current`` for
     ``as_of - span < taken_at`` and ``prior`` for ``as_of - 2*span < taken_at < as_of - span``.
+    With ``with_next``, runs with ``as_of < taken_at <= as_of + span`` are paired as
+    ``next`` (the period a forecast made at ``as_of`` is about).
     """
     runs = crawl_runs.where(F.col("taken_at").isNotNull()).select("run_id", "taken_at")
+    ahead = 1 if with_next else 0
     anchors = (runs.select(F.col("run_id").alias("as_of_run"), F.col("taken_at").alias("as_of_at"))
-               .withColumn("bucket", F.explode(F.sequence(_bucket("as_of_at", span) - 2, _bucket("as_of_at", span)))))
+               .withColumn("bucket", F.explode(F.sequence(_bucket("as_of_at", span) - 2,
+                                                          _bucket("as_of_at", span) + ahead))))
     visible = runs.withColumn("bucket", _bucket("taken_at", span))
     pairs = anchors.join(visible, "bucket").drop("bucket")
     micros = int(span.total_seconds() * 1_000_000)
     age = F.timestamp_diff("MICROSECOND", F.col("taken_at"), F.col("as_of_at"))
     period = (F.when((age >= 0) & (age < micros), F.lit(CURRENT))
               .when((age > micros) & (age < 2 * micros), F.lit(PRIOR)))
+    if with_next:
+        period = period.when((age < 0) & (age >= -micros), F.lit(NEXT))
     return (pairs.select("as_of_run", "as_of_at", "run_id", period.alias("period"))
             .where(F.col("period").isNotNull()))
 

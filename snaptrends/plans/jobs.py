@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaptrends.operators import (
-    approx, captures, extract, history, ingest, quality, refresh, reports, trends, unlinked, windows,
+    approx, captures, extract, history, ingest, models, quality, refresh, reports, trends, unlinked, windows,
 )
 from snaptrends.schemas import CAPTURES, LISTING_STATS
 from snaptrends.sources.layered import LayeredStore
@@ -344,3 +344,21 @@ def ingest_stream(spark: SparkSession, store_dir: str) -> DataFrame:
     capture_stream.start_ingest_stream(spark, stream, store, f"{work}/state", f"{work}/_checkpoint").awaitTermination()
     capture_stream.flush_ingest(spark, store, f"{work}/state")
     return store.appended("listing_stats").select("listing_id", "run_id", "supply", "demand")
+
+
+# --- learned views --------------------------------------------------------------------
+
+def popularity_forecast(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Forecast mean popularity over the next 24 hours for every title of the current window."""
+    return models.popularity_forecast(read_tables(spark, store_dir))
+
+
+def title_linker(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Suggested titles for listings stored without a catalogue link."""
+    tables = read_tables(spark, store_dir)
+    return models.title_linker(tables.listings, tables.titles)
+
+
+def popularity_shapes(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Titles grouped by the shape of their early popularity curve."""
+    return models.popularity_shapes(read_tables(spark, store_dir))
