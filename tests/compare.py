@@ -11,11 +11,11 @@ import pandas as pd
 STORE_TABLES = ["crawl_runs", "titles", "listings", "listing_stats", "captures"]
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return resources.files("snaptrends.operators").joinpath("sql", f"{name}.sql").read_text()
 
 
-def has_reference_sql(name: str) -> bool:
+def has_expected_sql(name: str) -> bool:
     return resources.files("snaptrends.operators").joinpath("sql", f"{name}.sql").is_file()
 
 

@@ -19,7 +19,6 @@ from snaptrends.streaming import captures as capture_stream
 from snaptrends.streaming import stats as stats_stream
 from snaptrends.streaming.state import file_stream
 from tests.fixtures import AS_OF, hand_store
-from tests.test_ingest import base_dir  # noqa: F401  (fixture)
 
 
 def write_file(df, folder, name):
@@ -81,7 +80,7 @@ def test_report_stream_matches_bundle(spark):
 
 
 @pytest.fixture()
-def capture_files(spark, base_dir):  # noqa: F811
+def capture_files(spark, base_dir):
     """The captured documents delivered newest run first, one file per run."""
     caps = read_table(spark, base_dir, "captures")
     src = tempfile.mkdtemp(prefix="caps-")
