@@ -7,6 +7,8 @@ columns.  ``as_of`` defaults to the newest crawl run's ``taken_at`` throughout.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,96 +20,125 @@ from snaptrends.sources.layered import LayeredStore
 from snaptrends.streaming import captures as capture_stream
 from snaptrends.streaming import stats as stats_stream
 from snaptrends.streaming.state import file_stream
-from snaptrends.session import scratch_path
+from snaptrends.session import prepare, scratch_path
 from snaptrends.sources.store import read_captures, read_tables
 
 
+def published(job):
+    """Mark a published job: the session is prepared (see ``prepare``) before it runs."""
+
+    @functools.wraps(job)
+    def run(spark: SparkSession, store_dir: str) -> DataFrame:
+        prepare(spark)
+        return job(spark, store_dir)
+
+    return run
+
+
+@published
 def current_window(spark: SparkSession, store_dir: str) -> DataFrame:
     """Runs in the trailing 24 hours ending at the newest run."""
     return windows.current_window(read_tables(spark, store_dir).crawl_runs)
 
 
+@published
 def prior_window(spark: SparkSession, store_dir: str) -> DataFrame:
     """Runs in the 24 hours before the current window."""
     return windows.prior_window(read_tables(spark, store_dir).crawl_runs)
 
 
+@published
 def run_freshness(spark: SparkSession, store_dir: str) -> DataFrame:
     """Age in minutes of every run, measured at the newest run's time."""
     runs = read_tables(spark, store_dir).crawl_runs
     return windows.run_freshness(runs, windows.resolve_as_of(runs, None))
 
 
+@published
 def linked_stats(spark: SparkSession, store_dir: str) -> DataFrame:
     """Counters of every linked listing with its title and run time."""
     return trends.linked_stats(read_tables(spark, store_dir))
 
 
+@published
 def current_totals(spark: SparkSession, store_dir: str) -> DataFrame:
     """Per title and current-window run, summed supply, demand and total."""
     return trends.current_totals(read_tables(spark, store_dir))
 
 
+@published
 def prior_totals(spark: SparkSession, store_dir: str) -> DataFrame:
     """Per title and prior-window run, summed supply, demand and total."""
     return trends.prior_totals(read_tables(spark, store_dir))
 
 
+@published
 def window_means(spark: SparkSession, store_dir: str) -> DataFrame:
     """Per title, rounded mean supply, demand and total over the current window."""
     return trends.window_means(read_tables(spark, store_dir))
 
 
+@published
 def top_titles(spark: SparkSession, store_dir: str) -> DataFrame:
     """The ten most popular titles of the last 24 hours."""
     return trends.top_titles(read_tables(spark, store_dir))
 
 
+@published
 def period_delta(spark: SparkSession, store_dir: str) -> DataFrame:
     """Change in mean total from the prior to the current 24 hours."""
     return trends.period_delta(read_tables(spark, store_dir))
 
 
+@published
 def leaderboard(spark: SparkSession, store_dir: str) -> DataFrame:
     """Most popular titles with metadata and change since the day before."""
     return trends.leaderboard(read_tables(spark, store_dir))
 
 
+@published
 def top_history(spark: SparkSession, store_dir: str) -> DataFrame:
     """Per-run history of the ten most popular titles."""
     return trends.top_history(read_tables(spark, store_dir))
 
 
+@published
 def rising_titles(spark: SparkSession, store_dir: str) -> DataFrame:
     """Ten titles with the largest change in mean popularity."""
     return trends.rising_titles(read_tables(spark, store_dir))
 
 
+@published
 def falling_titles(spark: SparkSession, store_dir: str) -> DataFrame:
     """Ten titles with the smallest change in mean popularity."""
     return trends.falling_titles(read_tables(spark, store_dir))
 
 
+@published
 def newcomers(spark: SparkSession, store_dir: str) -> DataFrame:
     """Ten most popular titles that were absent from the prior window."""
     return trends.newcomers(read_tables(spark, store_dir))
 
 
+@published
 def newcomer_board(spark: SparkSession, store_dir: str) -> DataFrame:
     """Newcomer titles with their metadata."""
     return trends.newcomer_board(read_tables(spark, store_dir))
 
 
+@published
 def latest_titles(spark: SparkSession, store_dir: str) -> DataFrame:
     """Title ids listed in the newest registered run."""
     return refresh.latest_titles(read_tables(spark, store_dir))
 
 
+@published
 def stale_titles(spark: SparkSession, store_dir: str) -> DataFrame:
     """Titles whose metadata is more than seven days old."""
     return refresh.stale_titles(read_tables(spark, store_dir))
 
 
+@published
 def refresh_queue(spark: SparkSession, store_dir: str) -> DataFrame:
     """Up to ten stale titles still listed in the newest run."""
     return refresh.refresh_queue(read_tables(spark, store_dir))
@@ -115,21 +146,25 @@ def refresh_queue(spark: SparkSession, store_dir: str) -> DataFrame:
 
 # --- store health -----------------------------------------------------------------
 
+@published
 def check_stats(spark: SparkSession, store_dir: str) -> DataFrame:
     """Counter rows breaking a store rule, with the first rule broken."""
     return quality.check_stats(read_tables(spark, store_dir))
 
 
+@published
 def check_listings(spark: SparkSession, store_dir: str) -> DataFrame:
     """Listings breaking a store rule, with the first rule broken."""
     return quality.check_listings(read_tables(spark, store_dir))
 
 
+@published
 def check_titles(spark: SparkSession, store_dir: str) -> DataFrame:
     """Titles breaking a store rule, with the first rule broken."""
     return quality.check_titles(read_tables(spark, store_dir))
 
 
+@published
 def dedupe_stats(spark: SparkSession, store_dir: str) -> DataFrame:
     """Writes the counter table without repeated deliveries, partitioned by run, and reads it back."""
     out = scratch_path(spark, "dedupe_stats")
@@ -137,26 +172,31 @@ def dedupe_stats(spark: SparkSession, store_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("listing_id", "run_id", "supply", "demand")
 
 
+@published
 def empty_runs(spark: SparkSession, store_dir: str) -> DataFrame:
     """Registered runs without any counters."""
     return quality.empty_runs(read_tables(spark, store_dir))
 
 
+@published
 def run_summary(spark: SparkSession, store_dir: str) -> DataFrame:
     """Per-run health figures."""
     return quality.run_summary(read_tables(spark, store_dir))
 
 
+@published
 def clean_media_urls(spark: SparkSession, store_dir: str) -> DataFrame:
     """Stored trailer links with embed markup unwrapped."""
     return quality.clean_media_urls(read_tables(spark, store_dir).titles)
 
 
+@published
 def late_stats(spark: SparkSession, store_dir: str) -> DataFrame:
     """Counter rows that arrived after rows of a newer run."""
     return quality.late_stats(read_tables(spark, store_dir).listing_stats)
 
 
+@published
 def unlinked_popular(spark: SparkSession, store_dir: str) -> DataFrame:
     """Popular listings of the last 24 hours that no title report counts."""
     return unlinked.unlinked_popular(read_tables(spark, store_dir))
@@ -164,31 +204,37 @@ def unlinked_popular(spark: SparkSession, store_dir: str) -> DataFrame:
 
 # --- history ------------------------------------------------------------------------
 
+@published
 def leaderboard_history(spark: SparkSession, store_dir: str) -> DataFrame:
     """The leaderboard as of every stored run."""
     return history.leaderboard_history(read_tables(spark, store_dir))
 
 
+@published
 def delta_history(spark: SparkSession, store_dir: str) -> DataFrame:
     """Every title's day-over-day change as of every stored run."""
     return history.delta_history(read_tables(spark, store_dir))
 
 
+@published
 def top_streaks(spark: SparkSession, store_dir: str) -> DataFrame:
     """Longest run of consecutive top-ten reports per title."""
     return history.top_streaks(read_tables(spark, store_dir))
 
 
+@published
 def title_rank_moves(spark: SparkSession, store_dir: str) -> DataFrame:
     """Rank changes between consecutive top-ten reports."""
     return history.title_rank_moves(read_tables(spark, store_dir))
 
 
+@published
 def daily_title_means(spark: SparkSession, store_dir: str) -> DataFrame:
     """Each title's rounded mean run popularity per day."""
     return history.daily_title_means(read_tables(spark, store_dir))
 
 
+@published
 def listing_lifecycle(spark: SparkSession, store_dir: str) -> DataFrame:
     """First and last sighting, run count and peak counters per listing."""
     return history.listing_lifecycle(read_tables(spark, store_dir))
@@ -196,16 +242,19 @@ def listing_lifecycle(spark: SparkSession, store_dir: str) -> DataFrame:
 
 # --- large-table counting -----------------------------------------------------------
 
+@published
 def approx_title_listings(spark: SparkSession, store_dir: str) -> DataFrame:
     """Distinct listings counted per title over the whole history."""
     return approx.title_listing_counts(read_tables(spark, store_dir))
 
 
+@published
 def supply_quantiles(spark: SparkSession, store_dir: str) -> DataFrame:
     """Median and 90th percentile of supply and demand per run."""
     return approx.supply_quantiles(read_tables(spark, store_dir))
 
 
+@published
 def approx_top_titles(spark: SparkSession, store_dir: str) -> DataFrame:
     """The ten most popular titles of the last 24 hours."""
     return approx.approx_top_titles(read_tables(spark, store_dir))
@@ -213,32 +262,38 @@ def approx_top_titles(spark: SparkSession, store_dir: str) -> DataFrame:
 
 # --- captured documents ---------------------------------------------------------------
 
+@published
 def capture_status(spark: SparkSession, store_dir: str) -> DataFrame:
     """Per capture run and kind: documents, failures, distinct URLs and repeats."""
     return captures.capture_status(read_captures(spark, store_dir))
 
 
+@published
 def capture_page_inventory(spark: SparkSession, store_dir: str) -> DataFrame:
     """Listing pages fetched per capture run, in visiting order."""
     return captures.capture_page_inventory(read_captures(spark, store_dir))
 
 
+@published
 def register_runs(spark: SparkSession, store_dir: str) -> DataFrame:
     """New crawl runs for capture runs not yet stored."""
     return captures.register_runs(read_captures(spark, store_dir), read_tables(spark, store_dir).crawl_runs)
 
 
+@published
 def listing_observations(spark: SparkSession, store_dir: str) -> DataFrame:
     """Counters read from the listing pages of capture runs."""
     return extract.listing_observations(read_captures(spark, store_dir), read_tables(spark, store_dir).crawl_runs)
 
 
+@published
 def listing_details(spark: SparkSession, store_dir: str) -> DataFrame:
     """Fields read from captured listing detail pages."""
     return extract.listing_details(read_captures(spark, store_dir)).select(
         "listing_id", "name", "uploaded_at", "size_bytes", "title_id")
 
 
+@published
 def metadata_records(spark: SparkSession, store_dir: str) -> DataFrame:
     """Cleaned metadata of captured responses that found their title."""
     return extract.metadata_records(read_captures(spark, store_dir))
@@ -246,16 +301,19 @@ def metadata_records(spark: SparkSession, store_dir: str) -> DataFrame:
 
 # --- publishing -----------------------------------------------------------------------
 
+@published
 def report_bundle(spark: SparkSession, store_dir: str) -> DataFrame:
     """The three published reports as JSON arrays, stamped with the newest run's time."""
     return reports.report_bundle(read_tables(spark, store_dir))
 
 
+@published
 def display_rows(spark: SparkSession, store_dir: str) -> DataFrame:
     """Display text of every published report row."""
     return reports.display_rows(read_tables(spark, store_dir))
 
 
+@published
 def named_views(spark: SparkSession, store_dir: str) -> DataFrame:
     """Registers the twelve reports as views and returns each view's row count, read through the views."""
     names = reports.named_views(spark, read_tables(spark, store_dir))
@@ -269,23 +327,27 @@ def _ingest_plan(spark: SparkSession, store_dir: str):
     return ingest.plan_ingest(read_tables(spark, store_dir), read_captures(spark, store_dir))
 
 
+@published
 def new_listings(spark: SparkSession, store_dir: str) -> DataFrame:
     """Listings first seen in the capture runs that pass validation."""
     plan = _ingest_plan(spark, store_dir)
     return plan.listings.where(F.col("reject").isNull()).select(*ingest.LISTING_COLUMNS)
 
 
+@published
 def new_titles(spark: SparkSession, store_dir: str) -> DataFrame:
     """Titles first linked from new listings, with metadata or a placeholder."""
     plan = _ingest_plan(spark, store_dir)
     return plan.titles.where(F.col("reject").isNull()).select(*ingest.TITLE_COLUMNS)
 
 
+@published
 def ingest_rejects(spark: SparkSession, store_dir: str) -> DataFrame:
     """Every captured row the ingest refuses, with target table and reason."""
     return ingest.rejects_of(_ingest_plan(spark, store_dir))
 
 
+@published
 def metadata_refresh(spark: SparkSession, store_dir: str) -> DataFrame:
     """Writes the titles table after refreshing queued stale titles, and reads it back."""
     tables = read_tables(spark, store_dir)
@@ -295,6 +357,7 @@ def metadata_refresh(spark: SparkSession, store_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+@published
 def ingest_batch(spark: SparkSession, store_dir: str) -> DataFrame:
     """Ingests all capture runs into a new layered store; rows appended and rejected per table and run."""
     store = LayeredStore(spark, store_dir, scratch_path(spark, "store"))
@@ -307,6 +370,7 @@ def _static_tables(spark: SparkSession, store_dir: str):
     return read_tables(spark, store_dir)
 
 
+@published
 def run_totals_stream(spark: SparkSession, store_dir: str) -> DataFrame:
     """Streams the counter table through the per-run totals job and returns the maintained totals."""
     work = scratch_path(spark, "run_totals_stream")
@@ -316,6 +380,7 @@ def run_totals_stream(spark: SparkSession, store_dir: str) -> DataFrame:
     return stats_stream.run_totals(spark, work)
 
 
+@published
 def report_stream(spark: SparkSession, store_dir: str) -> DataFrame:
     """Streams the counter table through the report publisher and returns the last published bundle."""
     work = scratch_path(spark, "report_stream")
@@ -327,6 +392,7 @@ def report_stream(spark: SparkSession, store_dir: str) -> DataFrame:
     return stats_stream.published_reports(spark, work)
 
 
+@published
 def capture_stream_observations(spark: SparkSession, store_dir: str) -> DataFrame:
     """Streams the captures through the page parser and returns the maintained counters."""
     work = scratch_path(spark, "capture_stream")
@@ -336,6 +402,7 @@ def capture_stream_observations(spark: SparkSession, store_dir: str) -> DataFram
     return capture_stream.capture_observations(spark, work)
 
 
+@published
 def ingest_stream(spark: SparkSession, store_dir: str) -> DataFrame:
     """Streams the captures into a new layered store and returns the counter rows it appended."""
     work = scratch_path(spark, "ingest_stream")
@@ -348,17 +415,20 @@ def ingest_stream(spark: SparkSession, store_dir: str) -> DataFrame:
 
 # --- learned views --------------------------------------------------------------------
 
+@published
 def popularity_forecast(spark: SparkSession, store_dir: str) -> DataFrame:
     """Forecast mean popularity over the next 24 hours for every title of the current window."""
     return models.popularity_forecast(read_tables(spark, store_dir))
 
 
+@published
 def title_linker(spark: SparkSession, store_dir: str) -> DataFrame:
     """Suggested titles for listings stored without a catalogue link."""
     tables = read_tables(spark, store_dir)
     return models.title_linker(tables.listings, tables.titles)
 
 
+@published
 def popularity_shapes(spark: SparkSession, store_dir: str) -> DataFrame:
     """Titles grouped by the shape of their early popularity curve."""
     return models.popularity_shapes(read_tables(spark, store_dir))

@@ -76,3 +76,30 @@ def ship_package(spark: SparkSession) -> str:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     spark.sparkContext.addPyFile(archive)
     return archive
+
+
+_SHIPPED_TO: set[str] = set()
+
+
+def prepare(spark: SparkSession) -> None:
+    """Make a session ready for the published jobs.
+
+    * UTC session time zone (all store times are UTC wall-clock times);
+    * a checkpoint folder: the one the session names, or - only when Spark runs in
+      local mode and names none - a fresh temporary folder; on a cluster a missing
+      ``spark.checkpoint.dir`` is an error, since executors need a shared folder;
+    * the package shipped to the executors once per application.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = context.getConf().get("spark.checkpoint.dir", None)
+        if configured:
+            context.setCheckpointDir(configured)
+        elif context.master.startswith("local"):
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="snaptrends-checkpoints-"))
+        else:
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
+    if context.applicationId not in _SHIPPED_TO:
+        ship_package(spark)
+        _SHIPPED_TO.add(context.applicationId)
