@@ -36,3 +36,16 @@ def run_side(runs: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT):
     stats = runs.agg(F.count(F.lit(1)).alias("n"), F.min("run_id").alias("lo"), F.max("run_id").alias("hi")).first()
     side = F.broadcast(runs) if stats["n"] <= max_rows else runs
     return side, stats["lo"], stats["hi"]
+
+
+def spread(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-partition ``df`` on ``cols`` into the session's shuffle partition count.
+
+    Adaptive execution merges small shuffle partitions by bytes, which packs a few
+    megabytes of pages into one or two tasks; parsing them in Python then runs on one
+    or two cores.  An explicit partition count is kept as is, so the parse gets as
+    many tasks as the session is sized for.  Aggregations on ``cols`` (or a superset)
+    reuse this partitioning without another shuffle.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *cols)
