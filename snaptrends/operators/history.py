@@ -61,8 +61,14 @@ def as_of_pairs(crawl_runs: DataFrame, span: dt.timedelta = DAY, with_next: bool
 
 
 def history_summary(tables: Tables, span: dt.timedelta = DAY) -> DataFrame:
-    """Per (as_of_run, title): current and prior run counts and sums, as in ``period_summary``."""
-    totals = title_run_totals(tables, tables.crawl_runs.where(F.col("taken_at").isNotNull()))
+    """Per (as_of_run, title): current and prior run counts and sums, as in ``period_summary``.
+
+    The per-title run totals are hash-partitioned on ``title_id`` before they are fanned
+    out, so every copy of a title lands in its title's task and the sums per
+    (as_of_run, title) need no second shuffle of the fanned rows.  A title has at most
+    one row per run, so no title overloads a task however many listings link it.
+    """
+    totals = title_run_totals(tables, tables.crawl_runs.where(F.col("taken_at").isNotNull())).repartition("title_id")
     pairs = broadcast_if_small(as_of_pairs(tables.crawl_runs, span))
     fanned = totals.join(pairs, "run_id")
     cur = F.col("period") == CURRENT

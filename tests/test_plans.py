@@ -42,3 +42,17 @@ def test_window_bounds_reach_fact_scan(spark):
     text = plan_text(jobs.current_totals(spark, scale_dir("sf0.01")))
     scan = [line for line in text.splitlines() if "PushedFilters" in line and "GreaterThanOrEqual(run_id" in line]
     assert scan, text
+
+
+def test_backfill_sums_fanned_rows_without_a_shuffle(spark):
+    # Title totals are partitioned on title_id before each is copied to the as_of runs
+    # whose windows hold it, so no exchange is keyed on the as_of columns before the top-k.
+    text = plan_text(jobs.leaderboard_history(spark, scale_dir("sf0.01")))
+    keys = [line for line in text.splitlines() if "hashpartitioning(" in line]
+    assert any("hashpartitioning(title_id" in line and "REPARTITION_BY_COL" in line for line in keys), text
+    assert not any("as_of_at" in line for line in keys), text
+
+
+def test_page_parsing_gets_a_fixed_task_count(spark):
+    text = plan_text(jobs.listing_observations(spark, scale_dir("sf0.01")))
+    assert "REPARTITION_BY_NUM" in text
