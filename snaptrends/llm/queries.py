@@ -2,13 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaptrends.llm import benchmark, mixing, sharding, urls
+from snaptrends.llm import benchmark, language, mixing, neardup, sharding, urls
 from snaptrends.llm.tables import read
 
 
+def held_out() -> Column:
+    """Whether a document is kept from learning: one in four, by a checksum of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def language_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The main language of every document."""
+    docs = read(spark, folder, "documents")
+    found = language.identify(docs, docs.filter(~held_out()))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with nearly the same text, one of each kept."""
+    return neardup.near_duplicates(read(spark, folder, "documents"))
+
+
 def url_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by its url."""
     return urls.filter_urls(read(spark, folder, "pages"))
