@@ -94,38 +94,43 @@ def mixtures(chances: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> tup
     return chosen.argmax(1), chosen.max(1)
 
 
-def predictor(langs: list[str], table: np.ndarray) -> Callable:
-    """Batches of ``doc_id, text`` to ``doc_id, lang_pred, score``."""
+def predictor(langs: list[str], table: np.ndarray, columns: list[str]) -> Callable:
+    """Batches with a ``text`` to ``columns`` of theirs, ``lang_pred`` and ``score``."""
     padded = np.hstack([table, np.zeros((len(langs), 1), np.float32)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
-            piece = Texts(batch.column(1), lower=True)
+            texts = batch.column(batch.schema.get_field_index("text"))
+            piece = Texts(texts, lower=True)
             starts, _, owner = piece.words()
             label, score = np.full(piece.n, "und", object), np.zeros(piece.n)
             letters = np.zeros(len(piece.bytes) + 1, np.int64)
             np.cumsum((piece.bytes >= 97) & (piece.bytes <= 122), out=letters[1:])
             lettered = np.diff(letters[piece.offsets]) > 0
             for i in np.flatnonzero(~lettered & (np.diff(piece.offsets) > 0)):
-                lettered[i] = any(c.isalpha() for c in batch.column(1)[i].as_py())
+                lettered[i] = any(c.isalpha() for c in texts[i].as_py())
             if len(starts) and langs:
                 grams = trigrams(piece)
                 words = np.stack([np.add.reduceat(row[grams], starts) for row in padded], axis=1)
                 words = np.exp(np.maximum(words - words.max(1, keepdims=True), FLOOR))
-                texts, first = np.unique(owner, return_index=True)
+                filled, first = np.unique(owner, return_index=True)
                 best, share = mixtures(words, first, np.diff(np.append(first, len(owner))))
-                label[texts], score[texts] = np.array(langs, object)[best], share
+                label[filled], score[filled] = np.array(langs, object)[best], share
             label[~lettered], score[~lettered] = "und", 0
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(label, pa.string()), pa.array(np.clip(score, 0, 1))],
-                                             ["doc_id", "lang_pred", "score"])
+            kept = [batch.column(batch.schema.get_field_index(c)) for c in columns]
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(label, pa.string()), pa.array(np.clip(score, 0, 1))],
+                                             [*columns, "lang_pred", "score"])
     return run
 
 
-def identify(docs: DataFrame, labelled: DataFrame, documents: int = 2000) -> DataFrame:
-    """``doc_id, lang_pred, score``: the main language of each text and its proportion.
+def identify(docs: DataFrame, labelled: DataFrame, documents: int = 2000, columns: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The main language of each text and its proportion: ``columns`` of ``docs``, ``lang_pred, score``.
 
     ``und`` with score 0 for null texts, texts without a letter, or when nothing is labelled.
-    Very long texts are read whole.
+    Very long texts are read whole.  Columns of ``docs`` named like the results can't be kept.
     """
     model = learn(labelled, documents)
-    return docs.select("doc_id", "text").mapInArrow(predictor(*model), "doc_id long, lang_pred string, score double")
+    columns = [c for c in columns if c not in ("lang_pred", "score")]
+    rows = docs.select(*dict.fromkeys([*columns, "text"]))
+    kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.select(*columns).schema)
+    return rows.mapInArrow(predictor(*model, columns), kept + "lang_pred string, score double")

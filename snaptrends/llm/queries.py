@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaptrends.llm import benchmark, language, mixing, neardup, sharding, urls
+from snaptrends.llm import benchmark, language, mixing, neardup, quality, rules, secrets, sharding, urls
 from snaptrends.llm.tables import read
 
 
@@ -26,6 +26,25 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return neardup.near_duplicates(read(spark, folder, "documents"))
 
 
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of secrets in every document, and how many of them look live."""
+    return secrets.find_secrets(read(spark, folder, "documents"))
+
+
+def line_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from the labelled ones that aren't held out."""
+    docs = read(spark, folder, "documents")
+    labels = read(spark, folder, "labels").select("doc_id", "quality")
+    found = quality.score_texts(docs, docs.filter(~held_out()).join(labels, "doc_id"))
+    return found.select("doc_id", held_out().alias("held_out"), "score",
+                        (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every document and whether rules and outlier test keep it."""
+    return rules.judge(read(spark, folder, "documents"))
+
+
 def url_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by its url."""
     return urls.filter_urls(read(spark, folder, "pages"))

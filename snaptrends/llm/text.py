@@ -19,6 +19,11 @@ LOWER[65:91] += 32
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
 
+def byte_class(characters: str) -> np.ndarray:
+    """A flag for each byte value: whether it is one of some ASCII characters."""
+    return np.isin(np.arange(256), np.frombuffer(characters.encode(), np.uint8))
+
+
 BLANKS = r"[\x20\x09-\x0D]+"
 
 
@@ -61,6 +66,22 @@ class Texts:
         ends = np.flatnonzero(before & (~word | cut))
         return starts, ends, np.searchsorted(self.offsets, starts, "right") - 1
 
+    def lines(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and text number of every line that holds a word."""
+        starts = np.union1d(self.offsets[:-1], np.flatnonzero(self.bytes == 10) + 1)
+        starts = starts[starts < len(self.bytes)]
+        ends = np.append(starts[1:], len(self.bytes))[:len(starts)]
+        ends = ends - (self.bytes[ends - 1] == 10)
+        filled = self.counter(~IS_SPACE)(starts, ends) > 0
+        starts, ends = starts[filled], ends[filled]
+        return starts, ends, np.searchsorted(self.offsets, starts, "right") - 1
+
+    def counter(self, chosen: np.ndarray):
+        """A function counting the bytes of a class (a flag for each byte value) in spans."""
+        sums = np.zeros(len(self.bytes) + 1, np.int64)
+        np.cumsum(chosen[self.bytes], out=sums[1:])
+        return lambda starts, ends: sums[ends] - sums[starts]
+
     def hasher(self):
         """A function giving a 64-bit hash of each byte span [start, end)."""
         up, down = powers(len(self.bytes) + 1)
