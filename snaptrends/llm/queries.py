@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaptrends.llm import benchmark, language, mixing, neardup, quality, rules, secrets, sharding, urls
+from snaptrends.llm import benchmark, language, mixing, neardup, quality, repeats, rules, secrets, sharding, urls
 from snaptrends.llm.tables import read
 
 
@@ -26,6 +26,12 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return neardup.near_duplicates(read(spark, folder, "documents"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that occur earlier."""
+    found = repeats.remove_repeats(read(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Places of secrets in every document, and how many of them look live."""
     return secrets.find_secrets(read(spark, folder, "documents"))

@@ -14,6 +14,7 @@ U64 = np.uint64
 BASE = U64(0x9E3779B97F4A7C15 | 1)
 BASE_INVERSE = U64(pow(0x9E3779B97F4A7C15 | 1, -1, 1 << 64))
 BYTE_VALUES = np.random.default_rng(20240301).integers(1, 1 << 63, 256, dtype=np.uint64) | U64(1)
+OTHER_VALUES = np.random.default_rng(20240302).integers(1, 1 << 63, 256, dtype=np.uint64) | U64(1)
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 IS_SPACE = np.zeros(256, bool)
@@ -82,11 +83,11 @@ class Texts:
         np.cumsum(chosen[self.bytes], out=sums[1:])
         return lambda starts, ends: sums[ends] - sums[starts]
 
-    def hasher(self):
+    def hasher(self, values: np.ndarray = BYTE_VALUES):
         """A function giving a 64-bit hash of each byte span [start, end)."""
         up, down = powers(len(self.bytes) + 1)
         sums = np.zeros(len(self.bytes) + 1, np.uint64)
-        np.cumsum(BYTE_VALUES[self.bytes] * up[:len(self.bytes)], out=sums[1:])
+        np.cumsum(values[self.bytes] * up[:len(self.bytes)], out=sums[1:])
         return lambda starts, ends: mix((sums[ends] - sums[starts]) * down[starts])
 
 
