@@ -201,8 +201,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc"), F.crc32(text).alias("tag"), text.alias("text"))
     left = settle(texts.select("doc", "tag", "text").mapInArrow(runs_to_settle(None), RUNS))
     for width in (STRIP, 1):
-        # Every pass joins the same shuffled texts.
-        opened = texts.join(left, ["doc", "tag"], "left").filter("runs is not null").select("doc", "tag", "text", "runs")
+        # All joins need the same columns of the texts, so Spark shuffles them once.
+        opened = texts.join(left, ["doc", "tag"]).select("doc", "tag", "text", "runs", "doc_id")
         left = settle(opened.mapInArrow(runs_to_settle(width), RUNS))
     return texts.join(left, ["doc", "tag"], "left").select("doc_id", "text", "runs").mapInArrow(
         without_repeats, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
