@@ -19,7 +19,6 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snaptrends.operators.sizing import broadcast_if_small
 from snaptrends.operators.trends import top_titles
 from snaptrends.operators.windows import DAY
 from snaptrends.sources.store import Tables
@@ -30,7 +29,7 @@ QUANTILE_ACCURACY = 10_000
 
 def title_listing_counts(tables: Tables) -> DataFrame:
     """``(title_id, listings)``: distinct listings with linked counters per title, whole history."""
-    runs = broadcast_if_small(tables.crawl_runs.select("run_id"))
+    runs = tables.crawl_runs.select("run_id")
     counted = tables.listing_stats.join(runs, "run_id", "left_semi").select("listing_id").distinct()
     links = tables.listings.where(F.col("title_id").isNotNull()).select("listing_id", "title_id")
     per_title = counted.join(links, "listing_id").groupBy("title_id").agg(
@@ -40,7 +39,7 @@ def title_listing_counts(tables: Tables) -> DataFrame:
 
 def supply_quantiles(tables: Tables, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Per run: exact row count and approximate median and 90th percentile of both counters."""
-    runs = broadcast_if_small(tables.crawl_runs.select("run_id"))
+    runs = tables.crawl_runs.select("run_id")
     best = F.max(F.struct("supply", "demand")).alias("best")
     rows = (tables.listing_stats.join(runs, "run_id", "left_semi")
             .groupBy("listing_id", "run_id").agg(best)

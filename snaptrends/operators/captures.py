@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snaptrends.operators.sizing import broadcast_if_small
 
 
 @dataclass(frozen=True)
@@ -94,7 +93,7 @@ def capture_page_inventory(captures: DataFrame, categories: Sequence[int] | None
 def capture_runs(captures: DataFrame, crawl_runs: DataFrame) -> DataFrame:
     """``(run_id, taken_at)`` of capture runs not yet registered in ``crawl_runs``."""
     runs = captures.groupBy("run_id").agg(F.min("taken_at").alias("taken_at"))
-    stored = broadcast_if_small(crawl_runs.select("run_id"))
+    stored = crawl_runs.select("run_id")
     return runs.join(stored, "run_id", "left_anti")
 
 

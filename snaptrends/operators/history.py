@@ -20,8 +20,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from snaptrends.operators.sizing import measured
 from snaptrends.functions.exact import rounded_mean, rounded_mean_difference
-from snaptrends.operators.sizing import broadcast_if_small
 from snaptrends.operators.trends import title_run_totals
 from snaptrends.operators.windows import CURRENT, DAY, PRIOR
 from snaptrends.sources.store import Tables
@@ -69,7 +69,7 @@ def history_summary(tables: Tables, span: dt.timedelta = DAY) -> DataFrame:
     one row per run, so no title overloads a task however many listings link it.
     """
     totals = title_run_totals(tables, tables.crawl_runs.where(F.col("taken_at").isNotNull())).repartition("title_id")
-    pairs = broadcast_if_small(as_of_pairs(tables.crawl_runs, span))
+    pairs = measured(as_of_pairs(tables.crawl_runs, span), "run-pairs")
     fanned = totals.join(pairs, "run_id")
     cur = F.col("period") == CURRENT
     prior = F.col("period") == PRIOR
@@ -139,7 +139,7 @@ def report_sequence(crawl_runs: DataFrame) -> DataFrame:
 
 def title_rank_moves(tables: Tables, k: int = 10, span: dt.timedelta = DAY) -> DataFrame:
     """Each title's top-k rank in every report but the first, with its rank in the report before."""
-    seq = broadcast_if_small(report_sequence(tables.crawl_runs))
+    seq = report_sequence(tables.crawl_runs)
     reports = (top_reports(tables, k, span).join(seq, "as_of_run")
                .select("as_of_run", "report_no", "title_id", "rank"))
     previous = reports.select((F.col("report_no") + 1).alias("report_no"), "title_id",
@@ -158,7 +158,7 @@ def top_streaks(tables: Tables, k: int = 10, span: dt.timedelta = DAY) -> DataFr
     Consecutive reports are found with the gaps-and-islands rule: within one title,
     ``report_no - row_number()`` is constant along a streak.
     """
-    seq = broadcast_if_small(report_sequence(tables.crawl_runs))
+    seq = report_sequence(tables.crawl_runs)
     reports = top_reports(tables, k, span).join(seq, "as_of_run")
     by_title = Window.partitionBy("title_id").orderBy("report_no")
     islands = reports.withColumn("island", F.col("report_no") - F.row_number().over(by_title))
@@ -193,7 +193,7 @@ def listing_lifecycle(tables: Tables) -> DataFrame:
     The rows are hash-partitioned on ``listing_id`` once; removing repeated rows and
     both aggregation levels then run on that partitioning without another shuffle.
     """
-    runs = broadcast_if_small(tables.crawl_runs.where(F.col("taken_at").isNotNull()).select("run_id", "taken_at"))
+    runs = tables.crawl_runs.where(F.col("taken_at").isNotNull()).select("run_id", "taken_at")
     rows = tables.listing_stats.join(runs, "run_id").repartition("listing_id")
     per_run = rows.groupBy("listing_id", "run_id").agg(
         F.first("taken_at").alias("taken_at"), F.max("supply").alias("supply"), F.max("demand").alias("demand"))

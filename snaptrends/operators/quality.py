@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from snaptrends.operators.sizing import join_present
 from snaptrends.functions.text import text_too_long, unwrap_embed
-from snaptrends.operators.sizing import broadcast_if_small
 from snaptrends.sources.store import Tables
 
 
@@ -29,15 +29,14 @@ def _known(df: DataFrame, key: str, flag: str) -> DataFrame:
 
 def listing_links(tables: Tables) -> DataFrame:
     """``(listing_id, title_id, linked)``: whether each listing's title id is a stored title."""
-    known_titles = broadcast_if_small(_known(tables.titles, "title_id", "title_known"))
-    return (tables.listings.select("listing_id", "title_id")
-            .join(known_titles, "title_id", "left")
+    known_titles = _known(tables.titles, "title_id", "title_known")
+    return (join_present(tables.listings.select("listing_id", "title_id"), known_titles, "title_id")
             .select("listing_id", "title_id", F.coalesce("title_known", F.lit(False)).alias("linked")))
 
 
 def check_stats(tables: Tables) -> DataFrame:
     """Distinct counter rows breaking a rule: nulls, unknown listing, unknown run."""
-    runs = broadcast_if_small(_known(tables.crawl_runs, "run_id", "run_known"))
+    runs = _known(tables.crawl_runs, "run_id", "run_known")
     rows = (tables.listing_stats
             .join(_known(tables.listings, "listing_id", "listing_known"), "listing_id", "left")
             .join(runs, "run_id", "left")
@@ -56,9 +55,9 @@ def check_stats(tables: Tables) -> DataFrame:
 
 def check_listings(tables: Tables) -> DataFrame:
     """Listings breaking a rule: nulls, name over 100 characters, unknown title, unknown run."""
-    runs = broadcast_if_small(_known(tables.crawl_runs, "run_id", "run_known"))
-    titles = broadcast_if_small(_known(tables.titles, "title_id", "title_known"))
-    rows = tables.listings.join(titles, "title_id", "left").join(runs, "run_id", "left")
+    runs = _known(tables.crawl_runs, "run_id", "run_known")
+    titles = _known(tables.titles, "title_id", "title_known")
+    rows = join_present(tables.listings, titles, "title_id").join(runs, "run_id", "left")
     reason = _first_failure([
         (F.col("name").isNull(), "name null"),
         (F.col("uploaded_at").isNull(), "uploaded_at null"),
@@ -74,7 +73,7 @@ def check_listings(tables: Tables) -> DataFrame:
 
 def check_titles(tables: Tables) -> DataFrame:
     """Titles breaking a rule: NULL run, text over 100 characters, unknown run."""
-    runs = broadcast_if_small(_known(tables.crawl_runs, "run_id", "run_known"))
+    runs = _known(tables.crawl_runs, "run_id", "run_known")
     rows = tables.titles.join(runs, "run_id", "left")
     reason = _first_failure([
         (F.col("run_id").isNull(), "run_id null"),
@@ -150,23 +149,30 @@ ARRIVAL_BLOCK_ROWS = 1_000_000
 def late_stats(listing_stats: DataFrame) -> DataFrame:
     """Counter rows that arrived after a row of a newer run.
 
-    Arrival order is the order of rows in the stored files (file name, then row
-    position).  Rows are cut into blocks of :data:`ARRIVAL_BLOCK_ROWS`; the newest
-    run seen before each block comes from a small per-block table, and the running
-    maximum inside a block from a window over that block only.  Output: the row and
-    ``newer_run_id``, the newest run that had arrived before it.
+    Files arrive in order of their modification time, and rows of a file in stored order.
+    Files of one time are one delivery, of which none came first.  A table rewritten in one
+    go has lost the order in which its rows once arrived; only what its files show is found.
+    Rows are cut into blocks of :data:`ARRIVAL_BLOCK_ROWS`, so that a large file is no
+    single task's work.  Output: the row and ``newer_run_id``, the newest run that had
+    arrived before it.
     """
     rows = listing_stats.select(
         "listing_id", "supply", "demand", "run_id",
         F.col("_metadata.file_path").alias("file_path"),
+        F.unix_micros(F.col("_metadata.file_modification_time")).alias("modified"),
         F.col("_metadata.row_index").alias("row_index"),
     ).withColumn("block", F.floor(F.col("row_index") / ARRIVAL_BLOCK_ROWS))
-    blocks = rows.groupBy("file_path", "block").agg(F.max("run_id").alias("block_max"))
-    ordered = Window.orderBy("file_path", "block").rowsBetween(Window.unboundedPreceding, -1)
-    before = blocks.withColumn("max_before_block", F.max("block_max").over(ordered)).drop("block_max")
+    blocks = rows.groupBy("modified", "file_path", "block").agg(F.max("run_id").alias("block_max"))
+    earlier_blocks = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_times = Window.orderBy("modified").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each delivery.
+    deliveries = blocks.groupBy("modified").agg(F.max("block_max").alias("delivery_max")).withColumn(
+        "max_before", F.max("delivery_max").over(earlier_times)).select("modified", "max_before")
+    before = (blocks.withColumn("max_before_block", F.max("block_max").over(earlier_blocks)).join(deliveries, "modified")
+              .select("file_path", "block", F.greatest("max_before", "max_before_block").alias("max_before_block")))
     within = (Window.partitionBy("file_path", "block").orderBy("row_index")
               .rowsBetween(Window.unboundedPreceding, -1))
-    scored = (rows.join(broadcast_if_small(before), ["file_path", "block"])
+    scored = (rows.join(before, ["file_path", "block"])
               .withColumn("max_in_block", F.max("run_id").over(within))
               .withColumn("newer_run_id", F.greatest("max_before_block", "max_in_block")))
     return (scored.where(F.col("newer_run_id") > F.col("run_id"))

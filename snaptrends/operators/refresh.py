@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from snaptrends.functions.text import ntz_literal
 from snaptrends.operators.ranking import top_ranked
-from snaptrends.operators.sizing import broadcast_if_small
 from snaptrends.operators.windows import WEEK, resolve_as_of
 from snaptrends.sources.store import Tables
 
@@ -43,7 +42,7 @@ def stale_titles(tables: Tables, as_of: dt.datetime | None = None, ttl: dt.timed
     old_runs = (tables.crawl_runs.where(F.col("taken_at") < ntz_literal(as_of - ttl))
                 .select("run_id", F.col("taken_at").alias("refreshed_at")))
     return (tables.titles.select("title_id", "run_id")
-            .join(broadcast_if_small(old_runs), "run_id")
+            .join(old_runs, "run_id")
             .select("title_id", "run_id", "refreshed_at"))
 
 

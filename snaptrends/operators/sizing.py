@@ -1,9 +1,7 @@
-"""Size-checked broadcasting.
+"""Sizes that plans depend on.
 
-A side is broadcast only when it is proven small: either it comes out of a top-k
-(``bounded_broadcast``) or a cheap count shows it is under a row limit
-(``broadcast_if_small``).  Anything larger is left to the planner, whose
-sort-merge join and adaptive execution handle big and skewed sides.
+Only a side whose size is bounded by construction, such as a top-k, is broadcast by hand.
+All others are left to the planner, which decides by their measured bytes.
 """
 
 from __future__ import annotations
@@ -11,14 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a dimension-sized side that are still cheap to ship to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` if it has at most ``max_rows`` rows; otherwise return it unchanged."""
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+from snaptrends.session import scratch_path
 
 
 def bounded_broadcast(df: DataFrame) -> DataFrame:
@@ -26,16 +17,26 @@ def bounded_broadcast(df: DataFrame) -> DataFrame:
     return F.broadcast(df)
 
 
-def run_side(runs: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT):
-    """Size check and run-id bounds of a set of runs, in one small aggregation.
+def measured(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once and read back, so that the planner knows its bytes when it picks a join."""
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
-    Returns ``(side, low, high)``: ``side`` is ``runs``, broadcast when at most
-    ``max_rows`` rows; ``low``/``high`` bound its ``run_id`` values (None when empty)
-    so callers can add a range predicate that reaches the fact-table scan.
+def run_bounds(runs: DataFrame) -> tuple[int | None, int | None]:
+    """Smallest and largest ``run_id`` of a set of runs (None when it is empty).
+
+    Callers add them as a range predicate, which reaches the fact-table scan.
     """
-    stats = runs.agg(F.count(F.lit(1)).alias("n"), F.min("run_id").alias("lo"), F.max("run_id").alias("hi")).first()
-    side = F.broadcast(runs) if stats["n"] <= max_rows else runs
-    return side, stats["lo"], stats["hi"]
+    stats = runs.agg(F.min("run_id").alias("low"), F.max("run_id").alias("high")).first()
+    return stats["low"], stats["high"]
+
+
+def join_present(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Left join on ``key`` that sets rows with a null key aside, so that they don't meet in one task."""
+    joined = left.where(F.col(key).isNotNull()).join(right, key, "left")
+    return joined.unionByName(left.where(F.col(key).isNull()), allowMissingColumns=True)
 
 
 def spread(df: DataFrame, *cols: str) -> DataFrame:

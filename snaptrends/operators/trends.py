@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from snaptrends.functions.exact import rounded_mean, rounded_mean_difference
 from snaptrends.operators.ranking import top_ranked
-from snaptrends.operators.sizing import bounded_broadcast, run_side
+from snaptrends.operators.sizing import bounded_broadcast, run_bounds
 from snaptrends.operators.windows import CURRENT, DAY, PRIOR, current_window, period_runs, prior_window, resolve_as_of
 from snaptrends.schemas import TITLE_ATTRIBUTES
 from snaptrends.sources.store import Tables
@@ -43,7 +43,8 @@ def linked_rows(tables: Tables, runs: DataFrame, carry: tuple[str, ...] = ()) ->
     ``runs`` holds ``run_id`` plus the ``carry`` columns, which are copied onto each
     row.  The title id is not yet checked against ``titles``.
     """
-    side, low, high = run_side(runs.select("run_id", *carry))
+    side = runs.select("run_id", *carry)
+    low, high = run_bounds(side)
     stats = tables.listing_stats
     if low is not None:
         # Redundant with the join, but a literal range reaches the Parquet scan and
@@ -155,7 +156,7 @@ def _with_title_columns(top: DataFrame, titles: DataFrame) -> DataFrame:
     return titles.select("title_id", *TITLE_COLUMNS).join(bounded_broadcast(top), "title_id")
 
 
-def leaderboard(tables: Tables, as_of: dt.datetime | None = None, k: int = 10,
+def leaderboard(tables: Tables, as_of: dt.datetime | None = None, k: int | None = 10,
                 span: dt.timedelta = DAY, summary: DataFrame | None = None) -> DataFrame:
     """Top ``k`` titles by current mean total that also have a prior-window mean.
 
@@ -164,10 +165,10 @@ def leaderboard(tables: Tables, as_of: dt.datetime | None = None, k: int = 10,
     """
     summary = summary if summary is not None else period_summary(tables, as_of, span)
     means = _means(summary)
-    top = means.orderBy(*_by_total()).limit(k)
+    top = means if k is None else means.orderBy(*_by_total()).limit(k)
     kept = (_deltas(top).select("title_id", "total", "supply", "demand", "prior_total", "delta"))
     board = _with_title_columns(kept, tables.titles)
-    ranked = top_ranked(board, _by_total(), None if k is None else k)
+    ranked = top_ranked(board, _by_total(), k)
     return ranked.select("title_id", "total", "supply", "demand", *TITLE_COLUMNS, "prior_total", "delta", "rank")
 
 

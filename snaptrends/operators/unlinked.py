@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from snaptrends.functions.exact import rounded_mean
 from snaptrends.operators.quality import listing_links
 from snaptrends.operators.ranking import top_ranked
-from snaptrends.operators.sizing import broadcast_if_small
 from snaptrends.operators.windows import DAY, current_window
 from snaptrends.sources.store import Tables
 
@@ -24,7 +23,7 @@ def unlinked_popular(tables: Tables, as_of: dt.datetime | None = None, k: int =
     Counters are reduced to one row per listing before the title lookup, so a title
     shared by many listings costs one lookup row per listing, not per counter.
     """
-    runs = broadcast_if_small(current_window(tables.crawl_runs, as_of, span).select("run_id"))
+    runs = current_window(tables.crawl_runs, as_of, span).select("run_id")
     rows = tables.listing_stats.join(runs, "run_id").distinct()
     per_listing = rows.groupBy("listing_id").agg(
         F.sum(F.col("supply").cast("bigint") + F.col("demand").cast("bigint")).alias("sum_total"),

@@ -21,7 +21,7 @@ from snaptrends.streaming import captures as capture_stream
 from snaptrends.streaming import stats as stats_stream
 from snaptrends.streaming.state import file_stream
 from snaptrends.session import prepare, scratch_path
-from snaptrends.sources.store import read_captures, read_tables
+from snaptrends.sources.store import read_captures, read_tables, table_path
 
 
 def published(job):
@@ -169,7 +169,7 @@ def dedupe_stats(spark: SparkSession, store_dir: str) -> DataFrame:
     """Writes the counter table without repeated deliveries, partitioned by run, and reads it back."""
     out = scratch_path(spark, "dedupe_stats")
     quality.write_by_run(quality.dedupe_stats(read_tables(spark, store_dir).listing_stats), out)
-    return spark.read.parquet(out).select("listing_id", "run_id", "supply", "demand")
+    return spark.read.schema(LISTING_STATS).parquet(out).select("listing_id", "run_id", "supply", "demand")
 
 
 @published
@@ -276,8 +276,10 @@ def capture_page_inventory(spark: SparkSession, store_dir: str) -> DataFrame:
 
 @published
 def register_runs(spark: SparkSession, store_dir: str) -> DataFrame:
-    """New crawl runs for capture runs not yet stored."""
-    return captures.register_runs(read_captures(spark, store_dir), read_tables(spark, store_dir).crawl_runs)
+    """Appends capture runs not yet stored to the crawl runs of a layered store, and returns them."""
+    store = LayeredStore(spark, store_dir, scratch_path(spark, "store"))
+    store.write("crawl_runs", captures.register_runs(read_captures(spark, store_dir), store.registered_runs()))
+    return store.appended("crawl_runs").select("run_id", "taken_at")
 
 
 @published
@@ -303,8 +305,10 @@ def metadata_records(spark: SparkSession, store_dir: str) -> DataFrame:
 
 @published
 def report_bundle(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The three published reports as JSON arrays, stamped with the newest run's time."""
-    return reports.report_bundle(read_tables(spark, store_dir))
+    """Writes the three published reports as JSON files and returns them, stamped with the newest run's time."""
+    bundle = reports.report_bundle(read_tables(spark, store_dir)).checkpoint()
+    reports.write_report_files(bundle, scratch_path(spark, "reports"))
+    return bundle
 
 
 @published
@@ -374,7 +378,7 @@ def _static_tables(spark: SparkSession, store_dir: str):
 def run_totals_stream(spark: SparkSession, store_dir: str) -> DataFrame:
     """Streams the counter table through the per-run totals job and returns the maintained totals."""
     work = scratch_path(spark, "run_totals_stream")
-    stream = file_stream(spark, store_dir, LISTING_STATS, "listing_stats.parquet")
+    stream = file_stream(spark, table_path(store_dir, "listing_stats"), LISTING_STATS)
     stats_stream.start_run_totals(spark, stream, _static_tables(spark, store_dir), work,
                                   f"{work}/_checkpoint").awaitTermination()
     return stats_stream.run_totals(spark, work)
@@ -386,7 +390,7 @@ def report_stream(spark: SparkSession, store_dir: str) -> DataFrame:
     work = scratch_path(spark, "report_stream")
     tables = _static_tables(spark, store_dir)
     published_at = windows.resolve_as_of(tables.crawl_runs, None)
-    stream = file_stream(spark, store_dir, LISTING_STATS, "listing_stats.parquet")
+    stream = file_stream(spark, table_path(store_dir, "listing_stats"), LISTING_STATS)
     stats_stream.start_report_stream(spark, stream, tables, work, f"{work}/_checkpoint",
                                      published_at).awaitTermination()
     return stats_stream.published_reports(spark, work)
@@ -396,7 +400,7 @@ def report_stream(spark: SparkSession, store_dir: str) -> DataFrame:
 def capture_stream_observations(spark: SparkSession, store_dir: str) -> DataFrame:
     """Streams the captures through the page parser and returns the maintained counters."""
     work = scratch_path(spark, "capture_stream")
-    stream = file_stream(spark, store_dir, CAPTURES, "captures.parquet")
+    stream = file_stream(spark, table_path(store_dir, "captures"), CAPTURES)
     capture_stream.start_capture_observations(spark, stream, read_tables(spark, store_dir).crawl_runs, work,
                                               f"{work}/_checkpoint").awaitTermination()
     return capture_stream.capture_observations(spark, work)
@@ -407,7 +411,7 @@ def ingest_stream(spark: SparkSession, store_dir: str) -> DataFrame:
     """Streams the captures into a new layered store and returns the counter rows it appended."""
     work = scratch_path(spark, "ingest_stream")
     store = LayeredStore(spark, store_dir, f"{work}/store")
-    stream = file_stream(spark, store_dir, CAPTURES, "captures.parquet")
+    stream = file_stream(spark, table_path(store_dir, "captures"), CAPTURES)
     capture_stream.start_ingest_stream(spark, stream, store, f"{work}/state", f"{work}/_checkpoint").awaitTermination()
     capture_stream.flush_ingest(spark, store, f"{work}/state")
     return store.appended("listing_stats").select("listing_id", "run_id", "supply", "demand")

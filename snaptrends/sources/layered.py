@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snaptrends.operators.sizing import broadcast_if_small
 from snaptrends.schemas import STORE_TABLES, TITLES
 from snaptrends.sources.store import Tables, read_tables
 
@@ -66,7 +65,7 @@ class LayeredStore:
         def visible(df: DataFrame, col: str) -> DataFrame:
             if pending:
                 return df
-            return df.join(broadcast_if_small(keep.withColumnRenamed("run_id", col)), col, "left_semi")
+            return df.join(keep.withColumnRenamed("run_id", col), col, "left_semi")
 
         listings = base.listings.unionByName(visible(self.appended("listings"), "run_id"))
         stats = base.listing_stats.unionByName(visible(self.appended("listing_stats"), "run_id"))

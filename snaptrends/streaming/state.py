@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def file_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None,
+def file_stream(spark: SparkSession, path: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet file stream over ``folder`` (optionally only files matching ``file_glob``)."""
+    """A stream over a Parquet table: a folder, plain or partitioned, or a single file."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(place).isFile():
+        # Streams read folders or patterns; this pattern matches the one file.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return reader.parquet(path)
 
 
 class RunTable:
