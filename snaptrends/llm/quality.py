@@ -105,20 +105,20 @@ def _sampled_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([lists, batch.column(1)], ["features", "quality"])
 
 
-def learn(labelled: DataFrame, documents: int = 3000, seed: int = 9):
-    """A model from ``labelled (text, quality)``, or None when it lacks one of both labels.
+def learn(docs: DataFrame, labels: DataFrame, documents: int = 3000, seed: int = 9):
+    """A model from the texts that ``labels (doc_id, quality)`` marks, or None when a label is missing.
 
-    It is fitted on about ``documents`` texts of each label, taken by a hash of the text;
-    texts of LONG_TEXT bytes and more are not used for fitting.
+    It is fitted on at most ``documents`` ids of each label, taken by a hash of the id, and
+    one text of each; texts of LONG_TEXT bytes and more are not used for fitting.
     """
-    labelled = labelled.filter(F.col("quality").isin(0, 1) & (F.octet_length("text") < LONG_TEXT))
-    sizes = {r["quality"]: r["count"] for r in labelled.groupBy("quality").count().collect()}
-    if len(sizes) < 2:
-        return None
-    share = F.when(F.col("quality") == 1, min(1.0, documents / sizes[1])).otherwise(min(1.0, documents / sizes[0]))
-    chosen = labelled.filter(F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1 << 20)) < share * (1 << 20))
-    rows = chosen.select("text", F.col("quality").cast("int")).mapInArrow(
-        _sampled_lines, "features array<float>, quality int").toPandas()
+    order = F.xxhash64(F.lit(seed), "doc_id")
+    picked = [labels.filter((F.col("quality") == value) & F.col("doc_id").isNotNull()).select("doc_id", "quality")
+              .orderBy(order, "doc_id").limit(documents) for value in (0, 1)]
+    # At most twice ``documents`` rows.
+    chosen = (docs.select("doc_id", "text").filter(F.octet_length("text") < LONG_TEXT)
+              .join(F.broadcast(picked[0].union(picked[1])), "doc_id")
+              .groupBy("doc_id").agg(F.min("text").alias("text"), F.min("quality").cast("int").alias("quality")))
+    rows = chosen.select("text", "quality").mapInArrow(_sampled_lines, "features array<float>, quality int").toPandas()
     rows = rows[rows["features"].map(len) > 0]
     if rows["quality"].nunique() < 2:
         return None
@@ -145,11 +145,11 @@ def scorer(model) -> Callable:
     return run
 
 
-def score_texts(docs: DataFrame, labelled: DataFrame, documents: int = 3000) -> DataFrame:
+def score_texts(docs: DataFrame, labels: DataFrame, documents: int = 3000) -> DataFrame:
     """``doc_id, score, n_lines, n_good_lines`` for every row of ``docs (doc_id, text)``.
 
     The score is the length-weighted probability of the text's lines being good: 0 for a
     null text or one without words, 0.5 for others when there is nothing to learn from.
     """
     return docs.select("doc_id", "text").mapInArrow(
-        scorer(learn(labelled, documents)), "doc_id long, score double, n_lines long, n_good_lines long")
+        scorer(learn(docs, labels, documents)), "doc_id long, score double, n_lines long, n_good_lines long")

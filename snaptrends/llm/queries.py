@@ -40,8 +40,7 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned from the labelled ones that aren't held out."""
     docs = read(spark, folder, "documents")
-    labels = read(spark, folder, "labels").select("doc_id", "quality")
-    found = quality.score_texts(docs, docs.filter(~held_out()).join(labels, "doc_id"))
+    found = quality.score_texts(docs, read(spark, folder, "labels").filter(~held_out()))
     return found.select("doc_id", held_out().alias("held_out"), "score",
                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
