@@ -37,16 +37,3 @@ def join_present(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Left join on ``key`` that sets rows with a null key aside, so that they don't meet in one task."""
     joined = left.where(F.col(key).isNotNull()).join(right, key, "left")
     return joined.unionByName(left.where(F.col(key).isNull()), allowMissingColumns=True)
-
-
-def spread(df: DataFrame, *cols: str) -> DataFrame:
-    """Hash-partition ``df`` on ``cols`` into the session's shuffle partition count.
-
-    Adaptive execution merges small shuffle partitions by bytes, which packs a few
-    megabytes of pages into one or two tasks; parsing them in Python then runs on one
-    or two cores.  An explicit partition count is kept as is, so the parse gets as
-    many tasks as the session is sized for.  Aggregations on ``cols`` (or a superset)
-    reuse this partitioning without another shuffle.
-    """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *cols)

@@ -37,20 +37,23 @@ from snaptrends.sources.store import Tables
 TITLE_COLUMNS = TITLE_ATTRIBUTES + ["run_id"]
 
 
+def rows_of_runs(stats: DataFrame, runs: DataFrame) -> DataFrame:
+    """Counter rows of the given runs, joined with the other columns of ``runs``."""
+    low, high = run_bounds(runs)
+    if low is not None:
+        # Redundant with the join, but a literal range reaches the Parquet scan and
+        # skips row groups and run partitions outside the window.
+        stats = stats.where(F.col("run_id").between(low, high))
+    return stats.join(runs, "run_id")
+
+
 def linked_rows(tables: Tables, runs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Distinct counter rows of the given runs whose listing has a title id.
 
     ``runs`` holds ``run_id`` plus the ``carry`` columns, which are copied onto each
     row.  The title id is not yet checked against ``titles``.
     """
-    side = runs.select("run_id", *carry)
-    low, high = run_bounds(side)
-    stats = tables.listing_stats
-    if low is not None:
-        # Redundant with the join, but a literal range reaches the Parquet scan and
-        # skips row groups and run partitions outside the window.
-        stats = stats.where(F.col("run_id").between(low, high))
-    stats = stats.join(side, "run_id")
+    stats = rows_of_runs(tables.listing_stats, runs.select("run_id", *carry))
     links = tables.listings.where(F.col("title_id").isNotNull()).select("listing_id", "title_id")
     return stats.join(links, "listing_id").distinct()
 
@@ -218,7 +221,10 @@ def top_history(tables: Tables, as_of: dt.datetime | None = None, k: int = 10,
                 span: dt.timedelta = DAY) -> DataFrame:
     """Per-run sums over the current window of the ``k`` most popular titles."""
     as_of = resolve_as_of(tables.crawl_runs, as_of)
-    totals = current_totals(tables, as_of, span)
-    top = top_titles(tables, as_of, k, span).select("title_id")
-    return totals.join(bounded_broadcast(top), "title_id").select(
-        "title_id", "run_id", "supply", "demand", "total")
+    # A title's runs (at most those of the window) travel with its mean, so the facts are read once.
+    titles = current_totals(tables, as_of, span).groupBy("title_id").agg(
+        F.sum("total").alias("sum_total"), F.count(F.lit(1)).alias("runs"),
+        F.collect_list(F.struct("run_id", "supply", "demand", "total")).alias("history"))
+    top = (titles.select("title_id", "history", rounded_mean("sum_total", "runs").alias("total"))
+           .orderBy(*_by_total()).limit(k))
+    return top.select("title_id", F.inline("history"))

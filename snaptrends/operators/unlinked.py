@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from snaptrends.functions.exact import rounded_mean
 from snaptrends.operators.quality import listing_links
 from snaptrends.operators.ranking import top_ranked
+from snaptrends.operators.trends import rows_of_runs
 from snaptrends.operators.windows import DAY, current_window
 from snaptrends.sources.store import Tables
 
@@ -24,7 +25,8 @@ def unlinked_popular(tables: Tables, as_of: dt.datetime | None = None, k: int =
     shared by many listings costs one lookup row per listing, not per counter.
     """
     runs = current_window(tables.crawl_runs, as_of, span).select("run_id")
-    rows = tables.listing_stats.join(runs, "run_id").distinct()
+    # Partitioned by listing once, for removing copies as well as for the sums.
+    rows = rows_of_runs(tables.listing_stats, runs).repartition("listing_id").distinct()
     per_listing = rows.groupBy("listing_id").agg(
         F.sum(F.col("supply").cast("bigint") + F.col("demand").cast("bigint")).alias("sum_total"),
         F.count(F.lit(1)).alias("runs"))

@@ -16,7 +16,7 @@ from snaptrends.operators import (
     approx, captures, extract, history, ingest, models, quality, refresh, reports, trends, unlinked, windows,
 )
 from snaptrends.schemas import CAPTURES, LISTING_STATS
-from snaptrends.sources.layered import LayeredStore
+from snaptrends.sources.layered import LayeredStore, new_attempt
 from snaptrends.streaming import captures as capture_stream
 from snaptrends.streaming import stats as stats_stream
 from snaptrends.streaming.state import file_stream
@@ -278,7 +278,8 @@ def capture_page_inventory(spark: SparkSession, store_dir: str) -> DataFrame:
 def register_runs(spark: SparkSession, store_dir: str) -> DataFrame:
     """Appends capture runs not yet stored to the crawl runs of a layered store, and returns them."""
     store = LayeredStore(spark, store_dir, scratch_path(spark, "store"))
-    store.write("crawl_runs", captures.register_runs(read_captures(spark, store_dir), store.registered_runs()))
+    store.write("crawl_runs", captures.register_runs(read_captures(spark, store_dir), store.registered_runs()),
+                new_attempt())
     return store.appended("crawl_runs").select("run_id", "taken_at")
 
 

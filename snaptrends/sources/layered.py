@@ -1,20 +1,23 @@
 """A writable store layered over a read-only one.
 
-The base store (``<name>.parquet`` tables) is never modified.  Ingest appends rows
-under ``out_dir`` in one folder per table, partitioned by the run that wrote them:
-
-* ``crawl_runs``, ``listings``, ``listing_stats`` and ``rejects`` by ``run_id``;
-* ``titles`` by ``written_in`` - the ingest run that wrote that version of the
-  title (new titles and metadata refreshes are both versions; the newest wins).
-
-Rows count as stored only once their run is registered in ``crawl_runs``, and a
-run is registered after all its other rows are written.  Partitions are written
-with dynamic overwrite, so replaying an interrupted run replaces its half-written
-rows instead of adding to them.
+The base store (``<name>.parquet`` tables) is never modified.  Each ingest attempt appends
+its rows under ``out_dir``, in one folder per table, partitioned by ``attempt`` and then by the
+run that wrote them:
+
+* ``listings``, ``listing_stats`` and ``rejects`` by ``run_id``;
+* ``titles`` by ``written_in`` - the ingest run that wrote that version of the title (new
+  titles and metadata refreshes are both versions; the newest wins);
+* ``crawl_runs`` by attempt alone, in a single file.
+
+An attempt registers its runs in ``crawl_runs`` last, and readers see only rows of a run
+written by the attempt that registered it.  Whatever an attempt that stopped early left
+behind therefore never shows, even if the next one plans other rows for the same runs.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,7 +33,17 @@ REJECTS = T.StructType([
 ])
 TITLE_VERSIONS = T.StructType(TITLES.fields + [T.StructField("written_in", T.LongType())])
 APPENDED = {**STORE_TABLES, "titles": TITLE_VERSIONS, "rejects": REJECTS}
-PARTITION_COLUMN = {name: ("written_in" if name == "titles" else "run_id") for name in APPENDED}
+RUN_COLUMN = {name: ("written_in" if name == "titles" else "run_id") for name in APPENDED}
+PARTITIONS = {name: ["attempt"] if name == "crawl_runs" else ["attempt", col] for name, col in RUN_COLUMN.items()}
+
+
+def new_attempt() -> str:
+    """A name for one ingest attempt, never used before."""
+    return f"a{uuid.uuid4().hex}"
+
+
+def stored_schema(name: str) -> T.StructType:
+    return T.StructType(APPENDED[name].fields + [T.StructField("attempt", T.StringType())])
 
 
 class LayeredStore:
@@ -38,47 +51,45 @@ class LayeredStore:
 
     def __init__(self, spark: SparkSession, base_dir: str, out_dir: str):
         self.spark, self.base_dir, self.out_dir = spark, base_dir.rstrip("/"), out_dir.rstrip("/")
-        for name, schema in APPENDED.items():
+        for name in APPENDED:
             # Appending no rows creates the folder, so later reads find a (possibly empty) table.
-            empty = spark.createDataFrame([], schema)
-            empty.write.mode("append").partitionBy(PARTITION_COLUMN[name]).parquet(self.path(name))
+            empty = spark.createDataFrame([], stored_schema(name))
+            empty.write.mode("append").partitionBy(PARTITIONS[name]).parquet(self.path(name))
 
     def path(self, name: str) -> str:
         return f"{self.out_dir}/{name}"
 
+    def _written(self, name: str) -> DataFrame:
+        """All rows ever written, those of unfinished attempts included."""
+        return self.spark.read.schema(stored_schema(name)).parquet(self.path(name))
+
     def appended(self, name: str) -> DataFrame:
-        return self.spark.read.schema(APPENDED[name]).parquet(self.path(name))
+        """Rows added to ``name`` by the attempts that registered their runs."""
+        rows = self._written(name)
+        if name != "crawl_runs":
+            done = self._written("crawl_runs").select(F.col("run_id").alias(RUN_COLUMN[name]), "attempt")
+            rows = rows.join(done, [RUN_COLUMN[name], "attempt"], "left_semi")
+        return rows.select(*APPENDED[name].fieldNames())
 
     def registered_runs(self) -> DataFrame:
         base = read_tables(self.spark, self.base_dir).crawl_runs
         return base.unionByName(self.appended("crawl_runs"))
 
-    def tables(self, pending: bool = False) -> Tables:
-        """The store as seen by readers: base rows plus appended rows of registered runs.
-
-        ``pending=True`` also shows rows of runs not yet registered (used inside an ingest).
-        """
+    def tables(self) -> Tables:
+        """The store as seen by readers: base rows plus appended rows of registered runs."""
         base = read_tables(self.spark, self.base_dir)
-        runs = self.registered_runs()
-        keep = runs.select("run_id")
-
-        def visible(df: DataFrame, col: str) -> DataFrame:
-            if pending:
-                return df
-            return df.join(keep.withColumnRenamed("run_id", col), col, "left_semi")
-
-        listings = base.listings.unionByName(visible(self.appended("listings"), "run_id"))
-        stats = base.listing_stats.unionByName(visible(self.appended("listing_stats"), "run_id"))
+        listings = base.listings.unionByName(self.appended("listings"))
+        stats = base.listing_stats.unionByName(self.appended("listing_stats"))
         versions = (base.titles.withColumn("written_in", F.lit(0).cast("bigint"))
-                    .unionByName(visible(self.appended("titles"), "written_in")))
+                    .unionByName(self.appended("titles")))
         latest = Window.partitionBy("title_id").orderBy(F.col("written_in").desc(), F.col("run_id").desc())
         titles = (versions.withColumn("_n", F.row_number().over(latest)).where(F.col("_n") == 1)
                   .drop("_n", "written_in"))
-        return Tables(crawl_runs=runs, titles=titles, listings=listings, listing_stats=stats)
-
-    def write(self, name: str, df: DataFrame) -> None:
-        """Replace the partitions of ``name`` that ``df`` covers (dynamic partition overwrite)."""
-        col = PARTITION_COLUMN[name]
-        (df.select(*[f.name for f in APPENDED[name].fields]).hint("rebalance", col)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(col).parquet(self.path(name)))
+        return Tables(crawl_runs=self.registered_runs(), titles=titles, listings=listings, listing_stats=stats)
+
+    def write(self, name: str, df: DataFrame, attempt: str) -> None:
+        """Append ``df`` to ``name`` as part of ``attempt``; writing ``crawl_runs`` makes its rows visible."""
+        rows = df.select(*APPENDED[name].fieldNames()).withColumn("attempt", F.lit(attempt))
+        # One file of one row per run: its runs are registered together or not at all.
+        rows = rows.coalesce(1) if name == "crawl_runs" else rows.hint("rebalance", RUN_COLUMN[name])
+        rows.write.mode("append").partitionBy(PARTITIONS[name]).parquet(self.path(name))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from snaptrends.functions.text import ntz_literal
 from snaptrends.operators import extract
-from snaptrends.operators.captures import DEFAULT_LAYOUT, CaptureLayout, listing_pages
+from snaptrends.operators.captures import DEFAULT_LAYOUT, CaptureLayout, capture_runs
 from snaptrends.operators.ingest import ingest_batch
+from snaptrends.operators.windows import DAY
 from snaptrends.schemas import CAPTURES, LISTING_STATS
 from snaptrends.sources.layered import LayeredStore
-from snaptrends.sources.store import Tables
 from snaptrends.streaming.state import RunTable, batch_runs
 
 PAGE_ROWS = T.StructType([
@@ -66,56 +69,19 @@ def capture_observations(spark: SparkSession, state_dir: str) -> DataFrame:
         "listing_id", "run_id", "supply", "demand")
 
 
-def complete_runs(staged: DataFrame, tables: Tables, categories: Sequence[int] | None = None,
-                  layout: CaptureLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Staged capture runs whose documents are all present.
-
-    A run is complete when, for each category it fetched, pages 0 .. n are all
-    present where page n is the last (its table ends with a data row, not a pager),
-    every listing on those pages that is not yet stored has its detail document, and
-    every catalogue title those details link that is not yet stored has its metadata
-    document.  Failed fetches (NULL body) count as present.
-    """
-    pages = listing_pages(staged.withColumn("body", F.coalesce("body", F.lit(""))), categories, layout)
-    tail = F.substring_index(F.col("body"), "<tr", -1)
-    per_page = pages.select("run_id", "category", "page_no",
-                            (F.col("body").contains("<tr") & tail.contains("detLink")).alias("last_page"))
-    per_cat = per_page.groupBy("run_id", "category").agg(
-        F.min(F.when(F.col("last_page") | (F.col("page_no") == layout.pages - 1), F.col("page_no"))).alias("last"),
-        F.count_distinct("page_no").alias("pages"), F.max("page_no").alias("top"))
-    pages_ok = (per_cat.withColumn("ok", F.col("last").isNotNull() & (F.col("pages") >= F.col("last") + 1)
-                                   & (F.col("top") >= F.col("last")))
-                .groupBy("run_id").agg(F.min(F.col("ok").cast("int")).alias("pages_ok")))
-    rows = extract.listing_row_candidates(staged.where(F.col("body").isNotNull()), categories, layout)
-    listed = (rows.where(F.col("reject").isNull()).select("run_id", "listing_id").distinct()
-              .join(tables.listings.select("listing_id"), "listing_id", "left_anti"))
-    detail_docs = (staged.withColumn("listing_id", F.regexp_extract("url", layout.detail_url, 1).try_cast("bigint"))
-                   .where(F.col("listing_id").isNotNull()))
-    present = detail_docs.select("listing_id").distinct().withColumn("has_detail", F.lit(True))
-    missing_details = (listed.join(present, "listing_id", "left").where(F.col("has_detail").isNull())
-                       .select("run_id").distinct())
-    linked = (detail_docs.where(F.col("body").isNotNull())
-              .select("listing_id", F.nullif(F.regexp_extract("body", layout.catalog_link, 1).try_cast("bigint"),
-                                             F.lit(0).cast("bigint")).alias("title_id"))
-              .where(F.col("title_id").isNotNull())
-              .join(listed, "listing_id")
-              .join(tables.titles.select("title_id"), "title_id", "left_anti"))
-    meta = (staged.withColumn("title_id", F.regexp_extract("url", layout.metadata_url, 1).try_cast("bigint"))
-            .where(F.col("title_id").isNotNull()).select("title_id").distinct().withColumn("has_meta", F.lit(True)))
-    missing_meta = linked.join(meta, "title_id", "left").where(F.col("has_meta").isNull()).select("run_id").distinct()
-    return (pages_ok.where(F.col("pages_ok") == 1).select("run_id")
-            .join(missing_details, "run_id", "left_anti").join(missing_meta, "run_id", "left_anti"))
-
-
 def start_ingest_stream(spark: SparkSession, capture_stream: DataFrame, store: LayeredStore, state_dir: str,
                         checkpoint: str, categories: Sequence[int] | None = None,
-                        layout: CaptureLayout = DEFAULT_LAYOUT, available_now: bool = True) -> StreamingQuery:
-    """Ingest capture runs as their documents arrive, in run order, each once complete.
-
-    Documents are merged into ``<state_dir>/captures``.  After each batch the
-    longest prefix of pending runs (by run id) that are all complete is ingested
-    with :func:`~snaptrends.operators.ingest.ingest_batch` into ``store``.  Call
-    :func:`flush_ingest` once the input is known to be finished to ingest the rest.
+                        layout: CaptureLayout = DEFAULT_LAYOUT, available_now: bool = True,
+                        delay: dt.timedelta = DAY) -> StreamingQuery:
+    """Ingest capture runs as their documents arrive, in run order, each once it is settled.
+
+    Nothing in a run's documents tells that all have arrived, and a fetch that failed may
+    succeed in a later run.  So a run counts as settled when a document of a run started more
+    than ``delay`` after it has arrived, like a watermark.  Documents are merged into
+    ``<state_dir>/captures`` and parsed only when their run is ingested.  Call
+    :func:`flush_ingest` once the input is known to be finished to ingest the rest.  The store
+    then equals that of :func:`~snaptrends.operators.ingest.ingest_batch` over the same
+    documents, unless some arrived later than ``delay``.
     """
     staged = RunTable(spark, f"{state_dir}/captures", STAGED)
 
@@ -125,33 +91,28 @@ def start_ingest_stream(spark: SparkSession, capture_stream: DataFrame, store: L
             return
         keyed = batch.withColumn("body_hash", F.xxhash64(F.coalesce("body", F.lit("\u0000null"))))
         staged.merge(keyed.dropDuplicates(["run_id", "url", "body_hash"]), ["run_id", "url", "body_hash"], runs)
-        ingest_ready(spark, store, staged.read().drop("body_hash"), categories, layout)
+        ingest_settled(spark, store, staged.read().drop("body_hash"), delay, categories, layout)
 
     return _start(capture_stream, handle, checkpoint, available_now)
 
 
-def ingest_ready(spark: SparkSession, store: LayeredStore, staged: DataFrame, categories=None,
-                 layout: CaptureLayout = DEFAULT_LAYOUT, everything: bool = False) -> None:
-    tables = store.tables()
-    pending = staged.join(tables.crawl_runs.select("run_id"), "run_id", "left_anti")
-    pending_runs = sorted(r["run_id"] for r in pending.select("run_id").distinct().collect())
-    if not pending_runs:
+def ingest_settled(spark: SparkSession, store: LayeredStore, staged: DataFrame, delay: dt.timedelta = DAY,
+                   categories: Sequence[int] | None = None, layout: CaptureLayout = DEFAULT_LAYOUT,
+                   everything: bool = False) -> None:
+    """Ingest the pending runs started more than ``delay`` before the newest document, or all of them."""
+    pending = capture_runs(staged, store.registered_runs()).orderBy("run_id").collect()
+    if not pending:
         return
-    if everything:
-        ready = pending_runs
-    else:
-        complete = {r["run_id"] for r in complete_runs(pending, tables, categories, layout).collect()}
-        ready = []
-        for run in pending_runs:
-            if run not in complete:
-                break
-            ready.append(run)
+    newest = staged.agg(F.max("taken_at")).first()[0]
+    ready = list(itertools.takewhile(lambda run: everything or run.taken_at < newest - delay, pending))
     if ready:
-        ingest_batch(spark, store, pending.where(F.col("run_id").isin(ready)), categories, layout=layout)
+        # Detail pages and metadata may lie in neighbouring runs, stored or still pending.
+        near = staged.where(F.col("taken_at") >= ntz_literal(min(run.taken_at for run in ready) - delay))
+        ingest_batch(spark, store, near, categories, layout=layout, only=[run.run_id for run in ready])
 
 
-def flush_ingest(spark: SparkSession, store: LayeredStore, state_dir: str, categories=None,
-                 layout: CaptureLayout = DEFAULT_LAYOUT) -> None:
+def flush_ingest(spark: SparkSession, store: LayeredStore, state_dir: str, delay: dt.timedelta = DAY,
+                 categories: Sequence[int] | None = None, layout: CaptureLayout = DEFAULT_LAYOUT) -> None:
     """Ingest every staged run that is still pending (use when the input has ended)."""
     staged = RunTable(spark, f"{state_dir}/captures", STAGED).read().drop("body_hash")
-    ingest_ready(spark, store, staged, categories, layout, everything=True)
+    ingest_settled(spark, store, staged, delay, categories, layout, everything=True)

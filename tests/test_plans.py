@@ -53,6 +53,18 @@ def test_backfill_sums_fanned_rows_without_a_shuffle(spark):
     assert not any("as_of_at" in line for line in keys), text
 
 
-def test_page_parsing_gets_a_fixed_task_count(spark):
-    text = plan_text(jobs.listing_observations(spark, scale_dir("sf0.01")))
-    assert "REPARTITION_BY_NUM" in text
+@pytest.mark.parametrize("name", sorted(PARSING))
+def test_page_bodies_are_never_shuffled(spark, name):
+    text = plan_text(getattr(jobs, name)(spark, scale_dir("sf0.01")))
+    exchanges = text.split(") Exchange\n")[1:]
+    assert exchanges and not any("body" in part.split("\n\n")[0] for part in exchanges), text
+
+
+def test_top_history_reads_the_facts_once(spark):
+    text = plan_text(jobs.top_history(spark, scale_dir("sf0.01")))
+    assert text.count("listing_stats.parquet") == 1, text
+
+
+def test_window_bounds_reach_the_scan_of_unlinked_listings(spark):
+    text = plan_text(jobs.unlinked_popular(spark, scale_dir("sf0.01")))
+    assert "GreaterThanOrEqual(run_id" in text

@@ -3,6 +3,7 @@
 Inputs are small tables built here and split into files; pages are made up for the tests.
 """
 
+import datetime as dt
 import json
 import os
 import tempfile
@@ -18,6 +19,7 @@ from snaptrends.sources.store import read_table
 from snaptrends.streaming import captures as capture_stream
 from snaptrends.streaming import stats as stats_stream
 from snaptrends.streaming.state import file_stream
+from tests.conftest import LIST_URL, detail, meta, page, row
 from tests.fixtures import AS_OF, hand_store
 
 
@@ -110,3 +112,35 @@ def test_ingest_stream_matches_batch(spark, capture_files):
     ingest.ingest_batch(spark, batch_store, caps).collect()
     assert sorted_rows(store.appended("listing_stats")) == sorted_rows(batch_store.appended("listing_stats"))
     assert sorted_rows(store.tables().titles) == sorted_rows(batch_store.tables().titles)
+
+
+def retried_captures(spark, caps):
+    """Run 2's fetches of a detail page, a metadata response and the last page fail; run 3's detail and metadata succeed."""
+    t2, t3 = dt.datetime(2024, 1, 20, 0), dt.datetime(2024, 1, 20, 1)
+    item, title = "https://listings.example/item/8/", "https://metadata.example/tt0000400"
+    return caps.unionByName(spark.createDataFrame([
+        (2, t2, LIST_URL.format(1), page(row(8, 2, 2))), (2, t2, LIST_URL.format(2), None),
+        (2, t2, item, None), (2, t2, title, None),
+        (3, t3, item, detail("eight", "2024-01-19 10:00:00 GMT", 400)), (3, t3, title, meta("Four")),
+        # A run two days on: runs 2 and 3 are settled when it arrives.
+        (4, dt.datetime(2024, 1, 22), LIST_URL.format(0), page(row(8, 4, 4)))], CAPTURES))
+
+
+@pytest.mark.parametrize("order", [(2, 3, 4), (3, 2, 4)])
+def test_ingest_stream_uses_fetches_that_succeed_in_a_later_run(spark, base_dir, order):
+    caps = retried_captures(spark, read_table(spark, base_dir, "captures"))
+    src, work = tempfile.mkdtemp(prefix="caps-"), tempfile.mkdtemp(prefix="work-")
+    store = LayeredStore(spark, base_dir, os.path.join(work, "store"))
+    for run in order:
+        write_file(caps.where(F.col("run_id") == run), src, f"run{run}")
+        capture_stream.start_ingest_stream(spark, stream_of(spark, src, CAPTURES), store, os.path.join(work, "state"),
+                                           os.path.join(work, "_checkpoint")).awaitTermination()
+        stored = sorted(r.run_id for r in store.registered_runs().collect())
+        assert stored == ([1, 2, 3] if run == 4 else [1])
+    capture_stream.flush_ingest(spark, store, os.path.join(work, "state"))
+    batch_store = LayeredStore(spark, base_dir, tempfile.mkdtemp(prefix="batch-"))
+    ingest.ingest_batch(spark, batch_store, caps)
+    streamed, batch = store.tables(), batch_store.tables()
+    for name in ("crawl_runs", "titles", "listings", "listing_stats"):
+        assert sorted(map(str, getattr(streamed, name).collect())) == sorted(map(str, getattr(batch, name).collect()))
+    assert streamed.listing_stats.where("listing_id = 8").count() == 2
