@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaptrends.operators import (
-    approx, captures, extract, history, ingest, models, quality, refresh, reports, trends, unlinked, windows,
+    approx, captures, extract, history, ingest, models, profiles, quality, refresh, reports, sightings, trends, unlinked,
+    windows,
 )
+from snaptrends.operators.sizing import measured
 from snaptrends.schemas import CAPTURES, LISTING_STATS
 from snaptrends.sources.layered import LayeredStore, new_attempt
 from snaptrends.streaming import captures as capture_stream
@@ -172,6 +174,37 @@ def dedupe_stats(spark: SparkSession, store_dir: str) -> DataFrame:
     return spark.read.schema(LISTING_STATS).parquet(out).select("listing_id", "run_id", "supply", "demand")
 
 
+@published
+def mended_stats(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Writes the counter table with false zeros replaced, partitioned by run, and reads it back."""
+    out = scratch_path(spark, "mended_stats")
+    mended = sightings.mended_stats(read_tables(spark, store_dir).listing_stats)
+    quality.write_by_run(mended, out)
+    return spark.read.schema(mended.schema).parquet(out).select(mended.columns)
+
+
+@published
+def counter_surges(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Listings whose counters jump far above their own level of the 24 hours before."""
+    return sightings.counter_surges(read_tables(spark, store_dir))
+
+
+@published
+def title_versions(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Writes the version history of every title's metadata and reads it back."""
+    records = extract.metadata_records(read_captures(spark, store_dir))
+    return measured(profiles.title_versions(read_tables(spark, store_dir).titles, records), "title_versions")
+
+
+@published
+def title_profiles(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Writes one JSON object per title, with popularity and best listings, and reads them back."""
+    out = scratch_path(spark, "title_profiles")
+    records = profiles.title_profiles(read_tables(spark, store_dir))
+    records.write.option("ignoreNullFields", "false").json(out)
+    return spark.read.schema(records.schema).json(out)
+
+
 @published
 def empty_runs(spark: SparkSession, store_dir: str) -> DataFrame:
     """Registered runs without any counters."""
