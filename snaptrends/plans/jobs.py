@@ -459,6 +459,14 @@ def popularity_forecast(spark: SparkSession, store_dir: str) -> DataFrame:
     return models.popularity_forecast(read_tables(spark, store_dir))
 
 
+@published
+def forecast_accuracy(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Backtests the forecast on the last seven days; also writes its error beside the naive one's."""
+    rows = measured(models.forecast_accuracy(read_tables(spark, store_dir)), "forecast_accuracy")
+    models.forecast_errors(rows).write.json(scratch_path(spark, "forecast_errors"))
+    return rows
+
+
 @published
 def title_linker(spark: SparkSession, store_dir: str) -> DataFrame:
     """Suggested titles for listings stored without a catalogue link."""
