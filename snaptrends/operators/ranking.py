@@ -14,13 +14,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from snaptrends.operators.sizing import measured
+
 
 def top_ranked(df: DataFrame, order: Sequence[Column], k: int | None, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of ``df`` by ``order`` with ``rank`` 1..n (all rows if ``k`` is None)."""
     if k is not None:
         top = df.orderBy(*order).limit(k)
         return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
-    ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    ranged = measured(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()), "ranges")
     sizes = ranged.groupBy("_part").count()
     before = F.sum("count").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
     # One row for each partition.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from snaptrends.functions import display
 from snaptrends.functions.text import ntz_literal
 from snaptrends.operators import trends
+from snaptrends.operators.sizing import measured
 from snaptrends.operators.windows import resolve_as_of
 from snaptrends.sources.store import Tables
 
@@ -30,7 +31,7 @@ def report_frames(tables: Tables, as_of: dt.datetime | None = None, k: int = 10)
     checkpoint folder, so the counter rows are read and shuffled once for all three.
     """
     as_of = resolve_as_of(tables.crawl_runs, as_of)
-    summary = trends.period_summary(tables, as_of).checkpoint()
+    summary = measured(trends.period_summary(tables, as_of), "period-summary")
     return {
         "popular": trends.leaderboard(tables, as_of, k, summary=summary),
         "rising": trends.rising_titles(tables, as_of, k, summary=summary),

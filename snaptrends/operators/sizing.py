@@ -18,10 +18,16 @@ def bounded_broadcast(df: DataFrame) -> DataFrame:
 
 
 def measured(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once and read back, so that the planner knows its bytes when it picks a join."""
-    path = scratch_path(df.sparkSession, label)
+    """``df`` written once and read back, so that the planner knows its bytes when it picks a join.
+
+    Unlike a checkpoint this computes ``df`` once, not twice.  The files go when the application ends.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    written = spark._jvm.org.apache.hadoop.fs.Path(path)
+    written.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(written)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def run_bounds(runs: DataFrame) -> tuple[int | None, int | None]:

@@ -340,7 +340,7 @@ def metadata_records(spark: SparkSession, store_dir: str) -> DataFrame:
 @published
 def report_bundle(spark: SparkSession, store_dir: str) -> DataFrame:
     """Writes the three published reports as JSON files and returns them, stamped with the newest run's time."""
-    bundle = reports.report_bundle(read_tables(spark, store_dir)).checkpoint()
+    bundle = measured(reports.report_bundle(read_tables(spark, store_dir)), "report-bundle")
     reports.write_report_files(bundle, scratch_path(spark, "reports"))
     return bundle
 
