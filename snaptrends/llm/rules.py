@@ -25,9 +25,9 @@ DIGITS = byte_class("0123456789")
 MARKS = byte_class("!?.,;:\"'()[]{}")
 CHARACTER_STARTS = (np.arange(256) & 0xC0) != 0x80
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-VECTOR = ["word_length", "symbols", "capitals", "digits", "marks", "dup_lines", "repeats"]
+VECTOR = ["word_length", "symbols", "capitals", "digits", "marks", "dup_lines", "repeats", "doubled"]
 # Spread that each statistic has at least, so that one constant in a pool can't reject a text alone.
-LEAST_SPREAD = (0.05, 0.04, 0.04, 0.05, 0.04, 0.15, 0.12)
+LEAST_SPREAD = (0.05, 0.04, 0.04, 0.05, 0.04, 0.15, 0.12, 0.08)
 POOL_ROWS = 200
 
 
@@ -43,7 +43,7 @@ def repeated_after_first(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def text_counts(piece: Texts, window: int = 8) -> dict[str, np.ndarray]:
-    """The counts of COUNTS and of further character classes, for each text."""
+    """The counts of COUNTS, of further character classes and of words that follow themselves, for each text."""
     starts, ends, owner = piece.words()
     first, last = piece.offsets[:-1], piece.offsets[1:]
     out = {"n_words": np.bincount(owner, minlength=piece.n)}
@@ -55,7 +55,9 @@ def text_counts(piece: Texts, window: int = 8) -> dict[str, np.ndarray]:
     again, _ = repeated_after_first(mix(spans(line_starts, line_ends) + line_owner.astype(np.uint64)))
     out["n_lines"] = np.bincount(line_owner, minlength=piece.n)
     out["n_dup_lines"] = np.bincount(line_owner[again], minlength=piece.n)
-    runs, at = runs_of(spans(starts, ends), owner, window)
+    words = spans(starts, ends)
+    out["doubled"] = np.bincount(owner[1:][(words[1:] == words[:-1]) & (owner[1:] == owner[:-1])], minlength=piece.n)
+    runs, at = runs_of(words, owner, window)
     _, shared = repeated_after_first(mix(runs + owner[at].astype(np.uint64)))
     edges = np.zeros(len(starts) + 1, np.int64)
     np.add.at(edges, at[shared], 1)
@@ -72,7 +74,7 @@ def statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chars, words = c["word_chars"] + 50, c["n_words"] + 10
         vector = [np.log((c["word_chars"] + 50) / (c["n_words"] + 10)),
                   *(np.sqrt(c[k] / chars) for k in ("n_symbols", "capitals", "digits", "marks")),
-                  np.sqrt(c["n_dup_lines"] / (c["n_lines"] + 5)), np.sqrt(c["n_repeat_words"] / words)]
+                  np.sqrt(c["n_dup_lines"] / (c["n_lines"] + 5)), *(np.sqrt(c[k] / words) for k in ("n_repeat_words", "doubled"))]
         yield pa.RecordBatch.from_arrays([*batch.columns[:3], *(pa.array(c[k]) for k in COUNTS), *map(pa.array, vector)],
                                          ["doc_id", "lang", "source", *COUNTS, *VECTOR])
 
