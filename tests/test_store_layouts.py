@@ -20,11 +20,20 @@ TABLES = ("crawl_runs", "titles", "listings", "listing_stats", "captures")
 
 @pytest.fixture(scope="module")
 def layouts(spark):
-    """The smallest store three times: as files, as folders, and with counters and captures partitioned."""
-    files = scale_dir("sf0.001")
-    folders, parted = tempfile.mkdtemp(prefix="folders-"), tempfile.mkdtemp(prefix="parted-")
+    """The smallest store's last 30 runs and next 4 captured ones, three times.
+
+    Once as files, once as folders, and once with counters and captures partitioned.
+    """
+    source = scale_dir("sf0.001")
+    files, folders, parted = (tempfile.mkdtemp(prefix=f"{kind}-") for kind in ("files", "folders", "parted"))
+    newest = spark.read.parquet(f"{source}/crawl_runs.parquet").agg(F.max("run_id")).first()[0]
+    chosen = {"listing_stats": F.col("run_id") > newest - 30, "captures": F.col("run_id") <= newest + 4}
     for name in TABLES:
-        table = spark.read.parquet(f"{files}/{name}.parquet")
+        table = spark.read.parquet(f"{source}/{name}.parquet").where(chosen.get(name, F.lit(True)))
+        single = f"{tempfile.mkdtemp(prefix='single-')}/{name}"
+        table.coalesce(1).write.parquet(single)
+        part, = (f for f in os.listdir(single) if f.startswith("part-"))
+        shutil.copy(f"{single}/{part}", f"{files}/{name}.parquet")
         table.repartition(3).write.parquet(f"{folders}/{name}.parquet")
         if name in ("listing_stats", "captures"):
             table.repartition("run_id").write.partitionBy("run_id").parquet(f"{parted}/{name}.parquet")
