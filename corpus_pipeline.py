@@ -3,7 +3,7 @@
 ``STAGES`` names the stages in order.  Each takes the session, the documents that the stage
 before it kept (read from Parquet) and the folder of the tables, and returns the documents
 it keeps; the last adds ``shard`` and ``slot``.  Ids may be null or repeat: rows are told
-apart by their place in the stored table.
+apart by a number that a stage writes beside them before it reads them.
 """
 
 from __future__ import annotations
@@ -20,13 +20,17 @@ ROW = "__row"
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """Documents of a stored table with the number of each row, which is the same in every read."""
-    return docs.withColumn(ROW, F.monotonically_increasing_id())
+    """Documents written once with a number for each row.
 
+    Numbers made anew by each read would depend on how it packs files into partitions, which
+    changes with the cores at hand.
+    """
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
 
-def by_row(docs: DataFrame) -> DataFrame:
-    """What the operators read of the documents, under the row's number as id."""
-    return numbered(docs).select(F.col(ROW).alias("doc_id"), "source", "text")
+
+def by_row(rows: DataFrame) -> DataFrame:
+    """What the operators read of numbered documents, under the row's number as id."""
+    return rows.select(F.col(ROW).alias("doc_id"), "source", "text")
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str, least: float = 0.5) -> DataFrame:
@@ -39,22 +43,25 @@ def keep_identified(spark: SparkSession, docs: DataFrame, folder: str, least: fl
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of nearly equal texts, and all others."""
     prepare(spark)
-    kept = neardup.near_duplicates(by_row(docs), percent=80).filter("kept").select(F.col("doc_id").alias(ROW))
-    return numbered(docs).join(kept, ROW, "left_semi").select(docs.columns)
+    rows = numbered(docs)
+    kept = neardup.near_duplicates(by_row(rows), percent=80).filter("kept").select(F.col("doc_id").alias(ROW))
+    return rows.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without a passage of any benchmark item."""
-    found = benchmark.overlap(by_row(docs), read(spark, folder, "benchmark"))
-    clean = found.filter("n_hit = 0").select(F.col("doc_id").alias(ROW))
-    return numbered(docs).join(clean, ROW, "left_semi").select(docs.columns)
+    items = read(spark, folder, "benchmark")
+    rows = numbered(docs)
+    clean = benchmark.overlap(by_row(rows), items).filter("n_hit = 0").select(F.col("doc_id").alias(ROW))
+    return rows.join(clean, ROW, "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
     prepare(spark)
-    taken = mixing.mix_sources(by_row(docs)).filter("copies > 0").select(F.col("doc_id").alias(ROW), "copies")
-    return (numbered(docs).join(taken, ROW)
+    rows = numbered(docs)
+    taken = mixing.mix_sources(by_row(rows)).filter("copies > 0").select(F.col("doc_id").alias(ROW), "copies")
+    return (rows.join(taken, ROW)
             .withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns))
 
 
