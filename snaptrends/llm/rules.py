@@ -3,6 +3,7 @@
 Each text gets a vector of transformed statistics.  Documents of one language and source
 form a pool, whose centre and spread are estimated from the most central part of it
 (minimum covariance determinant), so that junk doesn't shape the measure it is judged by.
+The fewer documents a pool has, the more its estimate leans on that of its language.
 Texts far from the centre by Mahalanobis distance are rejected.
 """
 
@@ -28,7 +29,9 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 VECTOR = ["word_length", "symbols", "capitals", "digits", "marks", "dup_lines", "repeats", "doubled"]
 # Spread that each statistic has at least, so that one constant in a pool can't reject a text alone.
 LEAST_SPREAD = (0.05, 0.04, 0.04, 0.05, 0.04, 0.15, 0.12, 0.08)
-POOL_ROWS = 200
+# So many typical documents of its language are added to each pool's estimate.
+LANGUAGE_ROWS = 200
+MOMENTS = "pool string, n double, sums array<double>, products array<double>, center array<double>, inverse array<double>"
 
 
 def repeated_after_first(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,7 +91,7 @@ def distance() -> Column:
 
 
 def _inverse(moments: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Sums of a pool's values and products to its centre and inverse covariance."""
+    """Adds centre and inverse covariance to the sums of a pool's values and products."""
     d = len(VECTOR)
     upper = np.triu_indices(d)
     for frame in moments:
@@ -99,18 +102,28 @@ def _inverse(moments: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         spread[:, upper[1], upper[0]] = spread[:, upper[0], upper[1]]
         spread -= center[:, :, None] * center[:, None, :]
         inverse = np.linalg.inv(spread + np.diag(np.square(LEAST_SPREAD)))
-        yield pd.DataFrame({"pool": frame["pool"], "center": center.tolist(), "inverse": inverse.reshape(-1, d * d).tolist()})
+        yield frame.assign(**{"center": center.tolist(), "inverse": inverse.reshape(-1, d * d).tolist()})
 
 
-def estimates(rows: DataFrame, central: float = 0.7, steps: int = 3) -> DataFrame:
-    """``pool, center, inverse, typical``: the estimate of each pool of ``rows``.
+def _leaning(own: str, wider: str, weight: float) -> Column:
+    """Sums of a pool with ``weight`` times the means of the wider pool added."""
+    return F.zip_with(own, wider, lambda a, b: a + b * weight / F.col("wider_n"))
+
+
+def estimates(rows: DataFrame, wider: DataFrame | None = None, weight: float = 0.0, central: float = 0.7, steps: int = 3) -> DataFrame:
+    """``pool, n, sums, products, center, inverse, typical``: the estimate of each pool of ``rows``.
 
     Starts from the medians and concentrates: each step measures all rows under the last
     estimate, and takes mean and covariance of the ``central`` share nearest to its centre.
     Only sums leave a task, so a pool of any size can be estimated.  ``typical`` is the
-    median squared distance.
+    median squared distance.  With estimates of ``wider`` pools, which ``rows`` name in a column
+    ``wider``, each pool counts as if it had ``weight`` more documents like those of its wider one.
     """
     d = len(VECTOR)
+    if wider is not None:
+        wider = stored(rows.select("pool", "wider").distinct().join(wider.select(
+            F.col("pool").alias("wider"), F.col("n").alias("wider_n"), F.col("sums").alias("wider_sums"),
+            F.col("products").alias("wider_products"), F.col("typical").alias("wider_typical")), "wider").drop("wider"), "pools")
     plain = F.array(*[F.lit(LEAST_SPREAD[i] ** -2 if i == j else 0.0) for i in range(d) for j in range(d)])
     found = stored(rows.groupBy("pool").agg(F.array(*[F.percentile_approx(c, 0.5, 1000) for c in VECTOR]).alias("center"))
                    .withColumn("inverse", plain), "pools")
@@ -119,33 +132,41 @@ def estimates(rows: DataFrame, central: float = 0.7, steps: int = 3) -> DataFram
         measured = rows.join(found, "pool").select("pool", *VECTOR, distance().alias("distance"))
         limits = stored(measured.groupBy("pool").agg(F.percentile_approx("distance", central, 1000).alias("limit")), "pools")
         moments = measured.join(limits, "pool").filter("distance <= limit").groupBy("pool").agg(
-            F.count(F.lit(1)).alias("n"), F.array(*[F.sum(c) for c in VECTOR]).alias("sums"), F.array(*products).alias("products"))
-        found = stored(moments.mapInPandas(_inverse, "pool string, center array<double>, inverse array<double>"), "pools")
+            F.count(F.lit(1)).cast("double").alias("n"), F.array(*[F.sum(c) for c in VECTOR]).alias("sums"), F.array(*products).alias("products"))
+        if wider is not None:
+            moments = moments.join(wider, "pool").select(
+                "pool", (F.col("n") + weight).alias("n"), _leaning("sums", "wider_sums", weight).alias("sums"),
+                _leaning("products", "wider_products", weight).alias("products"))
+        found = stored(moments.mapInPandas(_inverse, MOMENTS), "pools")
     typical = rows.join(found, "pool").groupBy("pool").agg(F.percentile_approx(distance(), 0.5, 1000).alias("typical"))
-    return found.join(typical, "pool")
+    found = found.join(typical, "pool")
+    if wider is not None:
+        share = weight / F.col("n")
+        found = found.join(wider, "pool").withColumn("typical", F.col("typical") * (1 - share) + F.col("wider_typical") * share)
+    return found.select("pool", "n", "sums", "products", "center", "inverse", "typical")
 
 
-def judge(docs: DataFrame, limit: float = 60.0, pool_rows: int = POOL_ROWS) -> DataFrame:
+def judge(docs: DataFrame, limit: float = 60.0, language_rows: int = LANGUAGE_ROWS) -> DataFrame:
     """``doc_id``, the counts of COUNTS, ``base_failed``, ``distance`` and ``kept`` for every row.
 
     ``docs`` has ``doc_id, text, lang, source``.  A text fails the base rules with under 20
     words, or over 30 % of its words in repeated windows of 8; null and empty texts do.
     Others are rejected when their squared distance exceeds ``limit``; distances are measured
-    in units that make a pool's median what it is for normal data, but never below 1.  Pools
-    under ``pool_rows`` documents are estimated together; null languages and sources are
-    values like any other.
+    in units that make a pool's median what it is for normal data, but never below 1.  Each
+    pool's estimate is drawn towards its language's as by ``language_rows`` more documents, so
+    no size makes a pool change its measure at once; null languages and sources are values
+    like any other.
     """
     counts = ", ".join(f"{c} long" for c in COUNTS)
     vector = ", ".join(f"{c} double" for c in VECTOR)
     rows = docs.select("doc_id", "lang", "source", "text").mapInArrow(
         statistics, f"doc_id long, lang string, source string, {counts}, {vector}")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    own = F.to_json(F.struct("lang", "source"))
-    rows = stored(rows.select("doc_id", own.alias("own"), *COUNTS, *VECTOR, failed.alias("base_failed")), "statistics")
-    pools = rows.filter("not base_failed").groupBy("own").count().select(
-        "own", F.when(F.col("count") >= pool_rows, F.col("own")).otherwise("others").alias("pool"))
-    rows = rows.join(stored(pools, "pools"), "own", "left")
-    found = stored(estimates(rows.filter("not base_failed")), "pools")
+    pool, wider = F.to_json(F.struct("lang", "source")), F.to_json(F.struct("lang"))
+    rows = stored(rows.select("doc_id", pool.alias("pool"), wider.alias("wider"), *COUNTS, *VECTOR, failed.alias("base_failed")), "statistics")
+    judged = rows.filter("not base_failed")
+    languages = stored(estimates(judged.select(F.col("wider").alias("pool"), *VECTOR)), "languages")
+    found = stored(estimates(judged, languages, language_rows), "pools").select("pool", "center", "inverse", "typical")
     median = len(VECTOR) * (1 - 2 / (9 * len(VECTOR))) ** 3
     scaled = distance() / F.greatest(F.col("typical") / median, F.lit(1.0))
     return (rows.join(found, "pool", "left").withColumn("distance", scaled)

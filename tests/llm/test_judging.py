@@ -44,6 +44,17 @@ def test_counts_and_outliers(spark):
     assert judge(rows(spark, [])).collect() == []
 
 
+def test_small_sources_are_measured_by_their_language(spark):
+    """Texts of a language with long words are kept in a small source, and junk alone in its source is not."""
+    short = "the river runs past the old mill and under the stone bridge before it meets the wide and quiet sea again {}"
+    long = " ".join(f"{chr(97 + i) * 3}longunbrokenrunofletterswithoutblanks{chr(98 + i)}" for i in range(22)) + " {}"
+    docs = [(i, short.format(i), "en", f"s{i % 6}", "x") for i in range(600)]
+    docs += [(1000 + i, long.format(i), "th", f"t{i % 2}", "x") for i in range(60)]
+    docs += [(2000, " ".join(f"w{i}&&&%%%" for i in range(60)), "en", "alone", "x")]
+    got = {r.doc_id: r.kept for r in judge(spark.createDataFrame(docs, DOCS)).collect()}
+    assert [i for i in got if not got[i]] == [2000]
+
+
 def test_quality_of_unseen_texts(spark):
     good = [(i, f"A calm line about the sea.\nAnother line, number {i}, about hills and rain.") for i in range(60)]
     bad = [(100 + i, f"BUY!! NOW!! {i}!!\nCHEAP### DEALS%%% {i}&&&") for i in range(60)]
