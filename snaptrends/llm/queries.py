@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snaptrends.llm import benchmark, language, mixing, neardup, quality, repeats, rules, secrets, sharding, urls
+from snaptrends.llm import benchmark, language, mixing, neardup, packing, quality, repeats, rules, secrets, sharding, urls
 from snaptrends.llm.tables import read
 
 
@@ -76,3 +78,13 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
     placed = sharding.shard_rows(rows, 16, ["doc_id", "text_crc32", "size"])
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every token of all documents stands in training sequences of 2048 tokens.
+
+    The vocabulary lies in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    packed = packing.pack(read(spark, folder, "documents"), vocabulary)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
