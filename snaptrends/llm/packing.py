@@ -10,7 +10,9 @@ Every task packs the documents it reads; nothing is shuffled.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,8 @@ from snaptrends.llm.text import pieces
 
 # How byte-level BPE vocabularies split a text; no token crosses these borders.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The same for texts of ASCII characters only, where plain classes are faster.
+ASCII_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"
 ID_BYTES = 4
 PACKED = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -44,6 +48,15 @@ class PieceIds(dict):
         return ids
 
 
+@lru_cache(1)
+def encoder(tokenizer: str) -> Callable[[str], bytes]:
+    """A function giving the ids of a text, kept for all tasks of a Python worker."""
+    vocabulary = Tokenizer.from_file(tokenizer)
+    vocabulary.encode_special_tokens = True
+    known, split, split_ascii = PieceIds(vocabulary), regex.compile(PIECES), re.compile(ASCII_PIECES)
+    return lambda text: b"".join(map(known.__getitem__, (split_ascii if text.isascii() else split).findall(text)))
+
+
 class Windows:
     """Partly filled windows of one task, each a list of pieces ``(document, start, ids)``.
 
@@ -110,9 +123,7 @@ class Windows:
 def packer(tokenizer: str, end_id: int, length: int, most_open: int) -> Callable:
     """Batches of ``doc_id, text`` to packed pieces with columns as in PACKED."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Tokenizer.from_file(tokenizer)
-        vocabulary.encode_special_tokens = True
-        known, split = PieceIds(vocabulary), regex.compile(PIECES)
+        encode = encoder(tokenizer)
         end, whole = np.array([end_id], "<u4").tobytes(), length * ID_BYTES
         windows, number = Windows(length), TaskContext.get().partitionId() << 33
 
@@ -134,7 +145,7 @@ def packer(tokenizer: str, end_id: int, length: int, most_open: int) -> Callable
         for batch in pieces(batches, "text"):
             done = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = b"".join(map(known.__getitem__, split.findall(text or ""))) + end
+                ids = encode(text or "") + end
                 document, rest = (doc_id, len(ids) // ID_BYTES), len(ids) - len(ids) % whole
                 done += [[(document, at // ID_BYTES, ids[at:at + whole])] for at in range(0, rest, whole)]
                 if rest < len(ids):
