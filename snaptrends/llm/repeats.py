@@ -35,7 +35,8 @@ WIDTH = LENGTH - GRAM + 1
 TOP = np.uint64(0xFFFFFFFF00000000)
 # What is known of a run of suffixes: nothing yet, all start earlier too, or some may.
 NEW, REPEATED, OPEN = 0, 1, 2
-RUNS = "gram long, cell long, doc long, place long, state int"
+# The first digit of a run, a hash of all its bytes, its place, and its length times 4 plus its state.
+RUNS = "gram long, cell long, doc long, place long, run long"
 
 
 def anchored_runs(piece: Texts, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -124,7 +125,7 @@ def runs_to_settle(width: int | None) -> Callable:
                 known = np.stack([starts, counts])[:, state == REPEATED]
                 starts, counts, whole = finer_runs(spans, starts[state == OPEN], counts[state == OPEN], width)
                 gram = spans(whole + width - 1, whole + LENGTH)
-            cell = check(starts, starts + counts + LENGTH - 1) >> np.uint64(32) | counts.astype(np.uint64) << np.uint64(32)
+            cell = check(starts, starts + counts + LENGTH - 1)
             docs, tags = np.asarray(batch.column(0)), np.asarray(batch.column(1))
 
             def placed(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -136,14 +137,14 @@ def runs_to_settle(width: int | None) -> Callable:
             repeated = joined(*np.hstack([known, np.stack([starts, counts])[:, state == REPEATED]]))
             settled = [(*repeated, REPEATED), (starts[state == OPEN], counts[state == OPEN], OPEN)]
             parts = [(gram[shuffled].view(np.int64), cell[shuffled].view(np.int64), doc[shuffled], place[shuffled],
-                      np.full(shuffled.sum(), NEW, np.int32))]
+                      counts[shuffled] << 2 | NEW)]
             for starts, counts, state in settled:
                 doc, place = placed(starts)
                 # A gram of their own spreads settled runs over all tasks.
                 own = mix(doc.astype(np.uint64) ^ mix(place.astype(np.uint64))).view(np.int64)
-                parts.append((own, counts << 32, doc, place, np.full(len(starts), state, np.int32)))
+                parts.append((own, np.zeros(len(starts), np.int64), doc, place, counts << 2 | state))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)],
-                                             ["gram", "cell", "doc", "place", "state"])
+                                             ["gram", "cell", "doc", "place", "run"])
     return run
 
 
@@ -162,11 +163,12 @@ def settle(runs: DataFrame) -> DataFrame:
     group = Window.partitionBy("gram")
     rank = F.rank().over(Window.partitionBy("gram", "cell").orderBy("doc", "place"))
     mixed = F.min("cell").over(group) != F.max("cell").over(group)
-    known = F.when(F.col("state") != NEW, F.col("state")).when(F.col("rank") > 1, REPEATED).when(F.col("mixed"), OPEN)
+    state = F.col("run").bitwiseAND(3).cast("int")
+    known = F.when(state != NEW, state).when(F.col("rank") > 1, REPEATED).when(F.col("mixed"), OPEN)
     left = (runs.repartition("gram").withColumn("rank", rank).withColumn("mixed", mixed)
             .withColumn("state", known).filter("state is not null"))
     return left.select("doc", F.col("place").bitwiseAND(0xFFFFFFFF).alias("tag"), F.struct(
-        F.shiftright("place", 32).cast("int").alias("at"), F.shiftright("cell", 32).cast("int").alias("n"), "state").alias("run")
+        F.shiftright("place", 32).cast("int").alias("at"), F.shiftright("run", 2).cast("int").alias("n"), "state").alias("run")
     ).groupBy("doc", "tag").agg(F.collect_list("run").alias("runs"))
 
 

@@ -46,3 +46,19 @@ def test_repeated_and_null_ids(spark):
     got = sorted((r.doc_id or 99, r.n_bytes, r.n_removed) for r in found.collect())
     assert got == [(1, 150, 0), (1, 150, 0), (1, 210, 0), (2, 210, 210), (99, 150, 150)]
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_texts_around_a_shared_line_stay(spark):
+    """Many random texts share one line of 37 characters, too short to be removed.
+
+    The first two were found by search: 32 bits of a hash of their surroundings agree.
+    """
+    line = "ghtm9skbt2u3ys2ira41i1usna6sxhpejpxhc"
+    first = ("1bx1cxa6yhgrkgzm0jorg8hfbdic8ae6uezdr4beal95y6sfgvh6fkeckdjshrm" + line
+             + "8bzkri4km19bmdwhd2et9p4tf7pf1mx4nd2w30z758pxctknct5tej8ro812hiw")
+    second = ("4mmbgxclh72p6jgmr5zyfugjr2pzglzed2fsnligr28q01evkjd15amd880ws46" + line
+              + "7v3r7vadx5tkdez87ay29c15vnylpcbgy0ydva98su4xqubt96bhbw5vsaglokm")
+    rng = random.Random(8)
+    some = lambda: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz0123456789") for _ in range(63))
+    rows = [(0, first), (1, second)] + [(i, some() + line + some()) for i in range(2, 3000)]
+    assert {removed for _, _, removed, _, _ in results(spark, rows)} == {0}
