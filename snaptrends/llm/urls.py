@@ -52,7 +52,7 @@ def entropy(text: Column) -> Column:
 
 
 def lexical_features(pages: DataFrame, rules=RULES) -> DataFrame:
-    """``page_id, host, path, rule, verdict`` (the rule's), ``suffix`` and the features of each url."""
+    """``page_id, host, path, rule, verdict`` (the rule's), ``suffix``, the url's hash and its features."""
     url = F.coalesce("url", F.lit(""))
     host, path = url_parts(F.col("url"))
     parts = pages.select("page_id", url.alias("url"), host.alias("host"), path.alias("path"))
@@ -61,7 +61,7 @@ def lexical_features(pages: DataFrame, rules=RULES) -> DataFrame:
     query = F.regexp_extract("url", r"(?s)\?([^#]*)", 1)
     return parts.select(
         "page_id", "host", "path", rule.alias("rule"), verdict.alias("verdict"),
-        F.substring_index("host", ".", -1).alias("suffix"),
+        F.substring_index("host", ".", -1).alias("suffix"), F.xxhash64("url").alias("url_hash"),
         n.cast("double").alias("length"), F.length("host").cast("double").alias("host_length"),
         F.regexp_count("path", F.lit("/[^/]")).cast("double").alias("depth"),
         F.when(n > 0, F.regexp_count("url", F.lit("[0-9]")) / n).otherwise(0.0).alias("digit_ratio"),
@@ -74,10 +74,10 @@ def filter_urls(pages: DataFrame, rules=RULES, training_urls: int = 20_000, tree
                 depth: int = 4, seed: int = 5) -> DataFrame:
     """``page_id, host, path, rule, verdict``: allow or block for every page.
 
-    The trees are fitted on about ``training_urls`` of the urls that a rule decides, taken by
-    a hash of the url's parts; suffix statistics cover all pages.  If the rules block nothing
-    or allow nothing there is nothing to tell apart, and other pages get the one verdict seen,
-    or allow when no rule fits any page.
+    The trees are fitted on the distinct urls that a rule decides, or about ``training_urls`` of
+    them taken by a hash, half of them blocked where there are enough; suffix statistics
+    cover all pages.  If the rules block nothing or allow nothing there is nothing to tell
+    apart, and other pages get the one verdict seen, or allow when no rule fits any page.
     """
     found = stored(lexical_features(pages, rules), "url-features")
     blocked = (F.col("verdict") == "block").cast("double")
@@ -85,13 +85,15 @@ def filter_urls(pages: DataFrame, rules=RULES, training_urls: int = 20_000, tree
         F.log2(F.count(F.lit(1))).alias("suffix_pages"),
         ((F.coalesce(F.sum(blocked), F.lit(0.0)) + 1) / (F.count("verdict") + 2)).alias("suffix_blocked"))
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(found.join(suffixes, "suffix"))
-    seen = {r["verdict"]: r["count"] for r in found.groupBy("verdict").count().collect() if r["verdict"]}
+    urls = found.filter("verdict is not null").groupBy("verdict", "url_hash").count()
+    seen = {r["verdict"]: r["count"] for r in urls.groupBy("verdict").count().collect()}
     out = ["page_id", "host", "path", "rule"]
     if len(seen) < 2:
         return found.select(*out, F.coalesce("verdict", F.lit(next(iter(seen), "allow"))).alias("verdict"))
-    share = min(1.0, training_urls / sum(seen.values()))
-    chosen = F.pmod(F.xxhash64(F.lit(seed), "host", "path", "length"), F.lit(1 << 20)) < share * (1 << 20)
-    labelled = rows.filter(F.col("verdict").isNotNull() & chosen).select("features", blocked.alias("label"))
+    share = F.when(blocked == 1, min(1.0, training_urls / 2 / seen["block"])).otherwise(min(1.0, training_urls / 2 / seen["allow"]))
+    chosen = F.pmod(F.xxhash64(F.lit(seed), "url_hash"), F.lit(1 << 20)) < share * (1 << 20)
+    labelled = (rows.filter(F.col("verdict").isNotNull() & chosen).select("url_hash", "features", blocked.alias("label"))
+                .dropDuplicates(["url_hash"]).drop("url_hash"))
     model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=seed).fit(labelled)
     judged = F.when(F.col("prediction") == 1.0, "block").otherwise("allow")
     return model.transform(rows).select(*out, F.coalesce("verdict", judged).alias("verdict"))
