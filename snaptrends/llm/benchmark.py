@@ -1,10 +1,11 @@
 """Finding benchmark passages in a corpus with a positional inverted index.
 
 The index stores a posting for every place where an anchor term stands: term, document,
-position and the words around it.  A phrase is looked up by its rarest term; shifting that
-term's postings by its offset in the phrase gives candidate starts, and the neighbouring
-words tell whether all other terms stand at their own offsets (an exact match) or most of
-them nearby (a proximity match).
+position and the words around it.  A phrase is looked up by its rarest terms.  Their lists,
+each shifted by the term's offset in the phrase, are intersected: an exact match has all of
+them at one start.  A proximity match may lack any terms, but not many, so that it must
+contain one of the rarest when enough of them are posted.  The words around the posting then
+tell whether the other terms are there too.
 """
 
 from __future__ import annotations
@@ -66,33 +67,55 @@ def build_index(docs: DataFrame, passes, width: int) -> DataFrame:
                                F.size("words").cast("long").alias("n_words"), postings.alias("postings")), "term-index")
 
 
-def find_phrases(docs: DataFrame, items: DataFrame, width: int = 10, near_share: float = 0.8) -> tuple[DataFrame, DataFrame]:
+def anchors(wanted: DataFrame, counted: DataFrame, near_share: float | None) -> DataFrame:
+    """``phrase, term, offsets, lists``: the rarest terms of each phrase, by ``counted (term, count)``.
+
+    For exact matches these are the two rarest, and phrases with a term that no text has fall
+    out.  With ``near_share``, a match may lack all but that share of the distinct terms, so one
+    more than it may lack are taken; terms that no text has are among them but have no list.
+    """
+    places = wanted.select("phrase", F.posexplode("phrase").alias("offset", "term"))
+    terms_of = places.groupBy("phrase", "term").agg(F.collect_list("offset").alias("offsets"))
+    rated = terms_of.join(counted, "term", "left").groupBy("phrase").agg(F.sort_array(F.collect_list(
+        F.struct(F.coalesce("count", F.lit(0)).alias("count"), "term", "offsets"))).alias("rated"))
+    n = F.size("rated")
+    if near_share is None:
+        rated, most = rated.filter("rated[0].count > 0"), F.least(n, F.lit(2))
+    else:
+        most = n - F.ceil(near_share * n).cast("int") + 1
+    chosen = rated.select("phrase", F.slice("rated", F.lit(1), most).alias("rated"))
+    return chosen.select("phrase", F.aggregate("rated", F.lit(0), lambda n, r: n + F.size(r["offsets"])).alias("lists"),
+                         F.explode("rated").alias("r")).filter("r.count > 0").select("phrase", "lists", "r.term", "r.offsets")
+
+
+def find_phrases(docs: DataFrame, items: DataFrame, width: int = 10, near_share: float | None = 0.8) -> tuple[DataFrame, DataFrame]:
     """The index, and one row for every place where a phrase of an item stands in a document.
 
-    Matches have ``row, doc_id, phrase, start, length, exact``; an inexact one is a place where
-    at least ``near_share`` of the phrase's distinct terms stand within ``width`` terms of the
-    rarest.  Null texts have no terms and match nothing; repeated items count as one phrase.
+    Matches have ``row, doc_id, item_id, phrase, start, length, exact``; an inexact one is a place
+    where at least ``near_share`` of the phrase's distinct terms stand within ``width`` terms of one
+    of the rarest, and ``start`` is where the phrase would begin.  With a null ``near_share`` only
+    exact matches are sought, which takes fewer postings.  Null texts have no terms and match
+    nothing; repeated items count as one phrase.
     """
     wanted = stored(phrases(items, width), "phrases")
     distinct = wanted.select("phrase").distinct()
     vocabulary = distinct.select(F.explode("phrase").alias("term")).distinct()
     known = membership(vocabulary)
     counted = docs.select(F.explode(F.filter(terms(F.col("text")), known)).alias("term")).groupBy("term").count()
-    # Phrases with a term that no document has fall out here.
-    places = distinct.select("phrase", F.posexplode("phrase").alias("offset", "term"))
-    rated = places.join(counted, "term", "left")
-    rarest = stored(rated.groupBy("phrase").agg(
-        F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "term", "offset")).alias("anchor"))
-        .filter("anchor.count > 0").select("phrase", "anchor.term", "anchor.offset"), "anchors")
-    index = build_index(docs, membership(rarest), width)
+    rarest = stored(anchors(distinct, counted, near_share), "anchors")
+    index = build_index(docs, membership(rarest.select("term").distinct()), width)
     posted = index.select("row", "doc_id", F.explode("postings").alias("p")).select("row", "doc_id", "p.*")
-    start, length = F.col("position") - F.col("offset"), F.size("phrase")
+    length = F.size("phrase")
     first = F.greatest(F.col("position") - (width - 1), F.lit(0))
-    exact = (start >= 0) & (F.slice("near", F.greatest(start - first, F.lit(0)) + 1, length) == F.col("phrase"))
-    shared = F.size(F.array_intersect("near", "phrase")) >= near_share * F.size(F.array_distinct("phrase"))
-    matches = (posted.join(rarest, "term")
-               .select("row", "doc_id", "phrase", start.alias("start"), length.alias("length"), exact.alias("exact"), shared.alias("close"))
-               .filter("exact or close").drop("close"))
+    exact = (F.col("start") >= 0) & (F.slice("near", F.greatest(F.col("start") - first, F.lit(0)) + 1, length) == F.col("phrase"))
+    close = F.lit(False) if near_share is None else (
+        F.size(F.array_intersect("near", "phrase")) >= near_share * F.size(F.array_distinct("phrase")))
+    shifted = posted.join(rarest, "term").withColumn("offset", F.explode("offsets")).withColumn("start", F.col("position") - F.col("offset"))
+    lists = shifted.select("row", "doc_id", "phrase", "start", "lists", exact.alias("exact"), close.alias("close")).filter("exact or close")
+    # An exact match stands in every list of the phrase, at the same start.
+    matches = (lists.groupBy("row", "phrase", "start").agg(
+        F.first("doc_id").alias("doc_id"), (F.count_if("exact") == F.first("lists")).alias("exact"), F.max("close").alias("close"))
+        .filter("exact or close").withColumn("length", length).drop("close"))
     return index, matches.join(wanted, "phrase")
 
 
@@ -102,7 +125,7 @@ def overlap(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFrame:
     Returns ``doc_id, n_words, n_hit, items`` (sorted as text) for every row of ``docs``.
     Overlapping matches count each term once.
     """
-    index, matches = find_phrases(docs, items, width)
+    index, matches = find_phrases(docs, items, width, near_share=None)
     exact = matches.filter("exact")
     end = F.col("start") + F.col("length")
     before = F.max(end).over(Window.partitionBy("row").orderBy("start", "length").rowsBetween(Window.unboundedPreceding, -1))

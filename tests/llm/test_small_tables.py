@@ -114,6 +114,16 @@ def test_longest_rule_wins_and_other_pages_get_a_verdict(spark):
     assert {r["verdict"] for r in urls.filter_urls(pages.filter("page_id >= 5")).collect()} == {"allow"}
 
 
+def test_urls_that_repeat_often(spark):
+    """Few distinct urls with very many copies each still train the trees."""
+    pages = spark.range(60_000).selectExpr("id as page_id", "concat('http://a.com/', if(id % 2 = 0, 'de', 'fr'), '/x') as url")
+    more = spark.createDataFrame([(-1, "http://b.net/other")], "page_id long, url string")
+    for seed in range(3):
+        found = urls.filter_urls(pages.union(more), seed=seed).groupBy("rule", "verdict").count().collect()
+        assert {(r["rule"], r["verdict"]): r["count"] for r in found if r["rule"]} == {("com/de/", "block"): 30_000, ("com/fr/", "allow"): 30_000}
+        assert sum(r["count"] for r in found) == 60_001
+
+
 def test_trees_learn_a_lexical_difference(spark):
     """Blocked paths are long and full of digits here; pages that no rule fits follow suit."""
     rng = random.Random(2)
@@ -164,10 +174,16 @@ def test_overlap_equals_a_plain_search(spark):
 
 
 def test_near_phrases_are_reported_apart(spark):
+    """Up to a fifth of a phrase's words may differ, the rarest and those of no text included."""
     words = [f"w{i}" for i in range(10)]
-    changed = " ".join([*words[:4], "other", *words[5:]])
-    docs = spark.createDataFrame([(1, " ".join(words)), (2, changed), (3, "w4 w4 nothing else")], "doc_id long, text string")
-    _, found = benchmark.find_phrases(docs, spark.createDataFrame([(7, " ".join(words))], "item_id long, text string"))
-    assert {(r["doc_id"], r["exact"]) for r in found.collect()} == {(1, True), (2, False)}
+    texts = {1: words, 2: [*words[:4], "other", *words[5:]], 3: ["other", *words[1:9], "other"], 4: [*words[:7], "x", "y", "z"],
+             5: words[2:], 6: ["w4", "w4", "nothing", "else"], 7: ["w1"] * 30 + ["w2"] * 30}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    item = lambda words: spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    _, found = benchmark.find_phrases(docs, item(words))
+    assert {(r["doc_id"], r["exact"]) for r in found.collect()} == {(1, True), (2, False), (3, False), (5, False)}
+    _, found = benchmark.find_phrases(docs, item([*words[:4], "never", *words[5:]]))
+    assert {(r["doc_id"], r["exact"]) for r in found.collect()} == {(1, False), (2, False)}
     empty = spark.createDataFrame([], "item_id long, text string")
-    assert benchmark.overlap(docs, empty).filter("n_hit = 0").count() == 3
+    assert benchmark.overlap(docs, empty).filter("n_hit = 0").count() == len(texts)
+    assert benchmark.overlap(docs.limit(0), item(words)).count() == 0
