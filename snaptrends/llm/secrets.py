@@ -2,7 +2,8 @@
 
 Patterns give candidates.  The hash of each candidate's value is counted over the whole
 corpus, by the texts (repositories) and sources (owners) it occurs in: a value that many
-owners hold is an example that gets copied around, one that few hold looks live.
+owners hold, or that stands in very many texts of one, is an example that gets copied
+around; one that few hold looks live.
 """
 
 from __future__ import annotations
@@ -78,19 +79,19 @@ def written(spans: Column) -> Column:
     return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])))
 
 
-def find_secrets(docs: DataFrame, most_owners: int = 2) -> DataFrame:
+def find_secrets(docs: DataFrame, most_owners: int = 2, most_repositories: int = 100) -> DataFrame:
     """Places of secrets in each text of ``docs (doc_id, source, text)``.
 
     Returns ``doc_id, n_assign, n_access, n_hex, base_sha256, spans, n_live`` for every row.
     Assignments, access keys and hexadecimal runs are always reported.  Bare values are
-    reported when no more than ``most_owners`` sources hold them, and ``n_live`` counts all
-    spans of which this is true.  Starts and ends are in characters.  Null and empty texts
+    reported when no more than ``most_owners`` sources and ``most_repositories`` texts hold them,
+    and ``n_live`` counts all spans of which this is true.  Starts and ends are in characters.  Null and empty texts
     have no spans; a null source is an owner like any other; repeated rows count as copies.
     """
     found = docs.select("doc_id", "source", "text").mapInArrow(candidates, f"doc_id long, source string, spans array<{SPAN}>")
     found = stored(found.withColumn("row", F.monotonically_increasing_id()), "secrets")
     some = found.filter(F.size("spans") > 0)
-    rare = ownership(some).filter(F.col("owners") <= most_owners).select("value_hash")
+    rare = ownership(some).filter((F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories)).select("value_hash")
     live = (some.select("row", F.explode("spans").alias("span")).withColumn("value_hash", _hash(F.col("span.value")))
             .join(rare, "value_hash").groupBy("row").agg(F.collect_list("span").alias("live")))
     base = F.filter("spans", lambda s: s["kind"] < 3)

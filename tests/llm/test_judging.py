@@ -26,6 +26,9 @@ def test_secrets_and_their_places(spark):
     assert got[7].base_sha256 == hashlib.sha256(b"").hexdigest() and got[7].n_live == 1
     spread = rows(spark, [(1, bare)], "a").union(rows(spark, [(2, bare)], "b")).union(rows(spark, [(3, bare)], "c"))
     assert {r.spans for r in find_secrets(spread).collect()} == {""}
+    many = rows(spark, [(i, f"text {i} {bare}") for i in range(120)])
+    assert {r.n_live for r in find_secrets(many).collect()} == {0}
+    assert {r.n_live for r in find_secrets(many.limit(90)).collect()} == {1}
     assert find_secrets(rows(spark, [])).collect() == []
 
 
