@@ -81,15 +81,16 @@ def mixtures(chances: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> tup
     n, k = len(counts), chances.shape[1]
     full, _ = fit(np.full((n, k), 1 / k, np.float32), 4)
     rank = np.argsort(np.argsort(-full, axis=1, kind="stable"), axis=1, kind="stable")
-    best, chosen = np.full(n, -np.inf), full
+    best, chosen, open_ = np.full(n, -np.inf), full, np.ones(n, bool)
     for size in range(1, k + 1):
         start = np.where(rank < size, full + 1e-6, 0)
         shares, fitness = fit((start / start.sum(1, keepdims=True)).astype(np.float32), 1 if size == 1 else 3)
         fitness = fitness - 0.5 * size * np.log(counts + 1)
-        better = fitness > best
+        # A text is done at the first size that doesn't pay, whatever its neighbours do.
+        open_ &= (better := open_ & (fitness > best))
         chosen = np.where(better[:, None], shares, chosen)
         best = np.where(better, fitness, best)
-        if not better.any():
+        if not open_.any():
             break
     return chosen.argmax(1), chosen.max(1)
 
