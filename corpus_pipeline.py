@@ -2,13 +2,14 @@
 
 ``STAGES`` names the stages in order.  Each takes the session, the documents that the stage
 before it kept (read from Parquet) and the folder of the tables, and returns the documents
-it keeps; the last adds ``shard`` and ``slot``.  Ids may be null or repeat: rows are told
-apart by a number that a stage writes beside them before it reads them.
+it keeps; the last adds ``shard`` and ``slot``, in place of columns so named.  Ids may be null or
+repeat: rows are told apart by the file they stand in and their place there.  Other columns
+pass through unread, whatever their names.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snaptrends.llm import benchmark, language, mixing, neardup, sharding
@@ -16,28 +17,34 @@ from snaptrends.llm.tables import read, stored
 from snaptrends.session import prepare
 
 SHARDS = 16
-ROW = "__row"
+ROW = "row"
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """Documents written once with a number for each row.
+    """``row, document``: each document with a number of its own, without writing them again.
 
-    Numbers made anew by each read would depend on how it packs files into partitions, which
-    changes with the cores at hand.
+    The number is made of the file's place among all files of ``docs``, sorted by path, and the
+    row's place in it.  Unlike numbers counted by each read, it doesn't depend on how files are
+    packed into partitions, which changes with the cores at hand.
     """
-    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    place = docs.select(F.struct("*").alias("document"), "_metadata.file_path", "_metadata.row_index")
+    # One row for each file, as the list of files that Spark's driver holds.
+    files = docs.select("_metadata.file_path").distinct().select(
+        "file_path", F.row_number().over(Window.orderBy("file_path")).cast("long").alias("file"))
+    return place.join(F.broadcast(files), "file_path").select(
+        (F.shiftleft("file", 36) + F.col("row_index")).alias(ROW), "document")
 
 
 def by_row(rows: DataFrame) -> DataFrame:
     """What the operators read of numbered documents, under the row's number as id."""
-    return rows.select(F.col(ROW).alias("doc_id"), "source", "text")
+    return rows.select(F.col(ROW).alias("doc_id"), "document.source", "document.text")
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str, least: float = 0.5) -> DataFrame:
     """Documents whose text has a language that makes up at least half of it."""
     prepare(spark)
-    found = language.identify(docs, docs, columns=docs.columns)
-    return found.filter((F.col("lang_pred") != "und") & (F.col("score") >= least)).select(docs.columns)
+    found = language.identify(docs.select(F.struct("*").alias("document"), "text"), docs, columns=["document"])
+    return found.filter((F.col("lang_pred") != "und") & (F.col("score") >= least)).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,15 +52,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     prepare(spark)
     rows = numbered(docs)
     kept = neardup.near_duplicates(by_row(rows), percent=80).filter("kept").select(F.col("doc_id").alias(ROW))
-    return rows.join(kept, ROW, "left_semi").select(docs.columns)
+    return rows.join(kept, ROW, "left_semi").select("document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without a passage of any benchmark item."""
     items = read(spark, folder, "benchmark")
     rows = numbered(docs)
-    clean = benchmark.overlap(by_row(rows), items).filter("n_hit = 0").select(F.col("doc_id").alias(ROW))
-    return rows.join(clean, ROW, "left_semi").select(docs.columns)
+    hit = benchmark.overlap(by_row(rows), items).filter("n_hit > 0").select(F.col("doc_id").alias(ROW))
+    return rows.join(hit, ROW, "left_anti").select("document.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -61,14 +68,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     prepare(spark)
     rows = numbered(docs)
     taken = mixing.mix_sources(by_row(rows)).filter("copies > 0").select(F.col("doc_id").alias(ROW), "copies")
-    return (rows.join(taken, ROW)
-            .withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns))
+    return rows.join(taken, ROW).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("document.*")
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents with their shard and their slot in it."""
     prepare(spark)
-    return sharding.shard_rows(docs, SHARDS, ["doc_id", "source", "text"])
+    kept = [F.col(c) for c in docs.columns if c not in ("shard", "slot")]
+    rows = docs.select(F.struct(*kept).alias("document"), "doc_id", "source", "text")
+    return sharding.shard_rows(rows, SHARDS, ["doc_id", "source", "text"]).select("document.*", "shard", "slot")
 
 
 STAGES = [

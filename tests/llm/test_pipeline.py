@@ -38,3 +38,24 @@ def test_rows_stay_the_same_when_files_are_packed_anew(spark, tmp_path, stage):
     whole = kept(before)
     assert 0 < len(set(whole)) < len(texts) or stage is corpus_pipeline.mix_sources
     assert kept("1k") == whole
+
+
+def test_all_stages_keep_other_columns(spark, tmp_path):
+    """Columns named like those that stages work with come out as they went in."""
+    rng = random.Random(9)
+    words = {"en": ["the", "river", "stone", "quiet", "under"], "de": ["der", "fluss", "stein", "leise", "unter"]}
+    text = lambda lang: " ".join(rng.choice(words[lang]) + str(rng.randrange(50)) for _ in range(40))
+    names = ["copies", "score", "lang_pred", "row_number", "row_total", "row", "document", "file_path", "kept", "slot"]
+    rows = [(i, lang, "ab"[i % 2], text(lang), *[f"{n} {i}" for n in names]) for i in range(60) for lang in [("en", "de")[i % 3 == 0]]]
+    rows += [(100, None, None, None, *names), (101, "en", "a", "", *names), (None, "en", "a", rows[1][3], *names)]
+    columns = ", ".join(f"{n} string" for n in names)
+    docs = spark.createDataFrame(rows, f"doc_id long, lang string, source string, text string, {columns}")
+    docs.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, rows[5][3])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = corpus_pipeline.run(spark, str(tmp_path))
+    assert found.columns == [*docs.columns[:-1], "shard", "slot"]
+    out = found.collect()
+    ids = {r["doc_id"] for r in out}
+    assert 5 not in ids and 100 not in ids and 101 not in ids and len(ids & {1, None}) < 2 and len(ids) > 40
+    for r in out:
+        assert r["doc_id"] is None or all(r[n] == f"{n} {r['doc_id']}" for n in names[:-1])
