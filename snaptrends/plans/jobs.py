@@ -8,6 +8,7 @@ columns.  ``as_of`` defaults to the newest crawl run's ``taken_at`` throughout.
 from __future__ import annotations
 
 import functools
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,10 @@ from snaptrends.session import prepare, scratch_path
 from snaptrends.sources.store import read_captures, read_tables, table_path
 
 
+# Names the folders that jobs write their results to.
+log = logging.getLogger(__name__)
+
+
 def published(job):
     """Mark a published job: the session is prepared (see ``prepare``) before it runs."""
 
@@ -193,7 +198,11 @@ def counter_surges(spark: SparkSession, store_dir: str) -> DataFrame:
 def title_versions(spark: SparkSession, store_dir: str) -> DataFrame:
     """Writes the version history of every title's metadata and reads it back."""
     records = extract.metadata_records(read_captures(spark, store_dir))
-    return measured(profiles.title_versions(read_tables(spark, store_dir).titles, records), "title_versions")
+    versions = profiles.title_versions(read_tables(spark, store_dir).titles, records)
+    out = scratch_path(spark, "title_versions")
+    versions.write.parquet(out)
+    log.info("title versions written to %s", out)
+    return spark.read.schema(versions.schema).parquet(out)
 
 
 @published
@@ -341,7 +350,9 @@ def metadata_records(spark: SparkSession, store_dir: str) -> DataFrame:
 def report_bundle(spark: SparkSession, store_dir: str) -> DataFrame:
     """Writes the three published reports as JSON files and returns them, stamped with the newest run's time."""
     bundle = measured(reports.report_bundle(read_tables(spark, store_dir)), "report-bundle")
-    reports.write_report_files(bundle, scratch_path(spark, "reports"))
+    out = scratch_path(spark, "reports")
+    reports.write_report_files(bundle, out)
+    log.info("report files written to %s", out)
     return bundle
 
 
@@ -463,7 +474,9 @@ def popularity_forecast(spark: SparkSession, store_dir: str) -> DataFrame:
 def forecast_accuracy(spark: SparkSession, store_dir: str) -> DataFrame:
     """Backtests the forecast on the last seven days; also writes its error beside the naive one's."""
     rows = measured(models.forecast_accuracy(read_tables(spark, store_dir)), "forecast_accuracy")
-    models.forecast_errors(rows).write.json(scratch_path(spark, "forecast_errors"))
+    out = scratch_path(spark, "forecast_errors")
+    models.forecast_errors(rows).write.json(out)
+    log.info("forecast errors written to %s", out)
     return rows
 
 

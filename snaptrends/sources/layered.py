@@ -4,14 +4,17 @@ The base store (``<name>.parquet`` tables) is never modified.  Each ingest attem
 its rows under ``out_dir``, in one folder per table, partitioned by ``attempt`` and then by the
 run that wrote them:
 
-* ``listings``, ``listing_stats`` and ``rejects`` by ``run_id``;
+* ``listings``, ``listing_stats``, ``waiting`` and ``rejects`` by ``run_id``;
 * ``titles`` by ``written_in`` - the ingest run that wrote that version of the title (new
   titles and metadata refreshes are both versions; the newest wins);
 * ``crawl_runs`` by attempt alone, in a single file.
 
-An attempt registers its runs in ``crawl_runs`` last, and readers see only rows of a run
-written by the attempt that registered it.  Whatever an attempt that stopped early left
-behind therefore never shows, even if the next one plans other rows for the same runs.
+An attempt registers its runs in ``crawl_runs`` last, and readers see only rows of attempts
+that did so.  Whatever an attempt that stopped early left behind therefore never shows, even
+if the next one plans other rows for the same runs.
+
+``waiting`` keeps the counters of listings whose detail page hasn't been fetched yet.  Once it
+has, a later attempt stores the listing and appends these counters, which belong to earlier runs.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snaptrends.schemas import STORE_TABLES, TITLES
+from snaptrends.schemas import LISTING_STATS, STORE_TABLES, TITLES
 from snaptrends.sources.store import Tables, read_tables
 
 REJECTS = T.StructType([
@@ -32,7 +35,7 @@ REJECTS = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 TITLE_VERSIONS = T.StructType(TITLES.fields + [T.StructField("written_in", T.LongType())])
-APPENDED = {**STORE_TABLES, "titles": TITLE_VERSIONS, "rejects": REJECTS}
+APPENDED = {**STORE_TABLES, "titles": TITLE_VERSIONS, "rejects": REJECTS, "waiting": LISTING_STATS}
 RUN_COLUMN = {name: ("written_in" if name == "titles" else "run_id") for name in APPENDED}
 PARTITIONS = {name: ["attempt"] if name == "crawl_runs" else ["attempt", col] for name, col in RUN_COLUMN.items()}
 
@@ -64,11 +67,10 @@ class LayeredStore:
         return self.spark.read.schema(stored_schema(name)).parquet(self.path(name))
 
     def appended(self, name: str) -> DataFrame:
-        """Rows added to ``name`` by the attempts that registered their runs."""
+        """Rows added to ``name`` by the attempts that registered runs."""
         rows = self._written(name)
         if name != "crawl_runs":
-            done = self._written("crawl_runs").select(F.col("run_id").alias(RUN_COLUMN[name]), "attempt")
-            rows = rows.join(done, [RUN_COLUMN[name], "attempt"], "left_semi")
+            rows = rows.join(self._written("crawl_runs").select("attempt").distinct(), "attempt", "left_semi")
         return rows.select(*APPENDED[name].fieldNames())
 
     def registered_runs(self) -> DataFrame:

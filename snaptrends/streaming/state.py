@@ -39,13 +39,17 @@ class RunTable:
     def merge(self, rows: DataFrame, key: Sequence[str], runs: Sequence[int]) -> None:
         """Append the rows whose ``key`` is not yet stored (runs limited to ``runs``)."""
         fresh = rows.join(self.read(runs).select(*key), list(key), "left_anti")
-        fresh.select(*self.schema.fieldNames()).write.mode("append").partitionBy("run_id").parquet(self.path)
+        self._gathered(fresh).write.mode("append").partitionBy("run_id").parquet(self.path)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the partitions of the runs present in ``rows``."""
-        (rows.select(*self.schema.fieldNames()).write.mode("overwrite")
+        (self._gathered(rows).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(self.path))
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Rows dealt by run, large runs over several tasks, so that a run gets few files from each batch."""
+        return rows.select(*self.schema.fieldNames()).hint("rebalance", "run_id")
+
 
 def batch_runs(batch: DataFrame) -> list[int]:
     """The distinct runs of one micro-batch (one row per run, a handful per batch)."""

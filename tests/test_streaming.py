@@ -18,7 +18,7 @@ from snaptrends.sources.layered import LayeredStore
 from snaptrends.sources.store import read_table
 from snaptrends.streaming import captures as capture_stream
 from snaptrends.streaming import stats as stats_stream
-from snaptrends.streaming.state import file_stream
+from snaptrends.streaming.state import RunTable, file_stream
 from tests.conftest import LIST_URL, detail, meta, page, row
 from tests.fixtures import AS_OF, hand_store
 
@@ -144,3 +144,47 @@ def test_ingest_stream_uses_fetches_that_succeed_in_a_later_run(spark, base_dir,
     for name in ("crawl_runs", "titles", "listings", "listing_stats"):
         assert sorted(map(str, getattr(streamed, name).collect())) == sorted(map(str, getattr(batch, name).collect()))
     assert streamed.listing_stats.where("listing_id = 8").count() == 2
+
+
+def late_success(spark, caps):
+    """A detail page that fails in runs 2 and 3 and comes with run 4; the runs are two days apart.
+
+    Listing 10's first page has no upload time, so that it stays refused when a good one follows.
+    """
+    days = [dt.datetime(2024, 1, 20), dt.datetime(2024, 1, 22), dt.datetime(2024, 1, 24)]
+    item = "https://listings.example/item/{}/".format
+    rows = [(run, at, LIST_URL.format(3), page(row(9, run, run), row(10, 1, run))) for run, at in zip((2, 3, 4), days)]
+    rows += [(2, days[0], item(9), None), (3, days[1], item(9), None), (4, days[2], item(9), detail("nine", "2024-01-19 10:00:00 GMT", 500)),
+             (4, days[2], "https://metadata.example/tt0000500", meta("Five")),
+             (2, days[0], item(10), detail("ten", "never")), (4, days[2], item(10), detail("ten", "2024-01-19 10:00:00 GMT"))]
+    return caps.where("run_id = 2").unionByName(spark.createDataFrame(rows, CAPTURES))
+
+
+def test_ingest_stream_adds_counters_of_listings_accepted_days_later(spark, base_dir):
+    caps = late_success(spark, read_table(spark, base_dir, "captures"))
+    src, work = tempfile.mkdtemp(prefix="caps-"), tempfile.mkdtemp(prefix="work-")
+    store = LayeredStore(spark, base_dir, os.path.join(work, "store"))
+    for run in (2, 3, 4):
+        write_file(caps.where(F.col("run_id") == run), src, f"run{run}")
+        capture_stream.start_ingest_stream(spark, stream_of(spark, src, CAPTURES), store, os.path.join(work, "state"),
+                                           os.path.join(work, "_checkpoint")).awaitTermination()
+    assert sorted(r.run_id for r in store.registered_runs().collect()) == [1, 2, 3]
+    assert store.tables().listings.where("listing_id = 9").count() == 1
+    capture_stream.flush_ingest(spark, store, os.path.join(work, "state"))
+    batch_store = LayeredStore(spark, base_dir, tempfile.mkdtemp(prefix="batch-"))
+    ingest.ingest_batch(spark, batch_store, caps)
+    streamed, batch = store.tables(), batch_store.tables()
+    for name in ("crawl_runs", "titles", "listings", "listing_stats"):
+        assert sorted(map(str, getattr(streamed, name).collect())) == sorted(map(str, getattr(batch, name).collect()))
+    assert sorted(r.run_id for r in streamed.listing_stats.where("listing_id = 9").collect()) == [2, 3, 4]
+    assert streamed.listing_stats.where("listing_id = 10").count() == 0
+
+
+def test_state_of_a_run_lies_in_few_files(spark):
+    table = RunTable(spark, tempfile.mkdtemp(prefix="state-") + "/rows", LISTING_STATS)
+    rows = spark.range(4000).selectExpr("id as listing_id", "1 as supply", "2 as demand", "id % 5 as run_id").repartition(40)
+    table.merge(rows, ["listing_id", "run_id"], range(5))
+    table.merge(rows, ["listing_id", "run_id"], range(5))
+    assert table.read().count() == 4000
+    files = [f for r in range(5) for f in os.listdir(f"{table.path}/run_id={r}") if f.endswith(".parquet")]
+    assert len(files) <= 10
