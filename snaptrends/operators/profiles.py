@@ -36,6 +36,22 @@ def title_versions(titles: DataFrame, records: DataFrame) -> DataFrame:
         F.col("run_id").alias("from_run"), F.lead("run_id").over(by_run).alias("to_run"))
 
 
+def totals_as_known(totals: DataFrame, versions: DataFrame) -> DataFrame:
+    """Totals per title and run, each with the version of the metadata that held in its run.
+
+    ``totals`` has ``title_id, run_id, supply, demand, total`` and ``versions`` the columns of
+    :func:`title_versions`.  Both are laid on one line of runs for each title, on which the last
+    version is carried forward, so no range of runs is joined: the work grows with the rows, not
+    with versions times runs.  Runs before a title's first version have no metadata.
+    """
+    held = F.struct("version", *TITLE_ATTRIBUTES)
+    changes = versions.select("title_id", F.col("from_run").alias("run_id"), held.alias("held"))
+    line = Window.partitionBy("title_id").orderBy("run_id", F.col("held").isNull())
+    return (totals.unionByName(changes, allowMissingColumns=True)
+            .withColumn("known", F.last("held", ignorenulls=True).over(line.rowsBetween(Window.unboundedPreceding, 0)))
+            .where(F.col("held").isNull()).select("title_id", "run_id", "supply", "demand", "total", "known.*"))
+
+
 def best_listings(tables: Tables, as_of: dt.datetime, k: int, span: dt.timedelta = DAY) -> DataFrame:
     """Per title, ``best``: its ``k`` listings with the greatest supply when last counted in the window."""
     runs = current_window(tables.crawl_runs, as_of, span).select("run_id", "taken_at")

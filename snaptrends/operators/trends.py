@@ -149,9 +149,14 @@ def top_titles(tables: Tables, as_of: dt.datetime | None = None, k: int | None =
     return top_ranked(means, _by_total(), k).select("title_id", "supply", "demand", "total", "rank")
 
 
+def title_deltas(tables: Tables, as_of: dt.datetime | None = None, span: dt.timedelta = DAY) -> DataFrame:
+    """For titles seen in both windows, the rounded change with the sums and run counts behind it."""
+    return _deltas(period_summary(tables, as_of, span))
+
+
 def period_delta(tables: Tables, as_of: dt.datetime | None = None, span: dt.timedelta = DAY) -> DataFrame:
     """For titles seen in both windows: rounded prior and current means and the rounded change."""
-    return _deltas(period_summary(tables, as_of, span)).select("title_id", "prior_total", "total", "delta")
+    return title_deltas(tables, as_of, span).select("title_id", "prior_total", "total", "delta")
 
 
 def _with_title_columns(top: DataFrame, titles: DataFrame) -> DataFrame:

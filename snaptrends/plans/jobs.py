@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaptrends.operators import (
-    approx, captures, extract, history, ingest, models, profiles, quality, refresh, reports, sightings, trends, unlinked,
+    approx, captures, extract, history, ingest, models, movements, profiles, quality, refresh, reports, sightings,
+    supply, trends, unlinked,
     windows,
 )
 from snaptrends.operators.sizing import measured
@@ -276,6 +277,30 @@ def daily_title_means(spark: SparkSession, store_dir: str) -> DataFrame:
     return history.daily_title_means(read_tables(spark, store_dir))
 
 
+@published
+def delta_drivers(spark: SparkSession, store_dir: str) -> DataFrame:
+    """How much of each title's day-over-day change came from which listings."""
+    return movements.delta_drivers(read_tables(spark, store_dir))
+
+
+@published
+def level_shifts(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Stretches of steady popularity of every title, to show when it broke out or faded."""
+    return movements.level_shifts(read_tables(spark, store_dir))
+
+
+@published
+def listing_retention(spark: SparkSession, store_dir: str) -> DataFrame:
+    """How many of each day's new listings are still counted and supplied on later days."""
+    return supply.listing_retention(read_tables(spark, store_dir))
+
+
+@published
+def format_trends(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Daily supply and demand by video resolution."""
+    return supply.format_trends(read_tables(spark, store_dir))
+
+
 @published
 def listing_lifecycle(spark: SparkSession, store_dir: str) -> DataFrame:
     """First and last sighting, run count and peak counters per listing."""
@@ -406,6 +431,22 @@ def metadata_refresh(spark: SparkSession, store_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+@published
+def refetch_list(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Every detail page and metadata response that the crawler should fetch again."""
+    return ingest.refetch_list(read_tables(spark, store_dir), read_captures(spark, store_dir), _ingest_plan(spark, store_dir),
+                               "https://listings.example/item/%d/", "https://metadata.example/tt%07d")
+
+
+@published
+def totals_as_known(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Each title's totals in every stored or captured run, with the metadata that held then."""
+    tables, plan = read_tables(spark, store_dir), _ingest_plan(spark, store_dir)
+    everything = ingest.with_planned(tables, plan)
+    return profiles.totals_as_known(trends.title_run_totals(everything, everything.crawl_runs),
+                                    profiles.title_versions(tables.titles, plan.records))
+
+
 @published
 def ingest_batch(spark: SparkSession, store_dir: str) -> DataFrame:
     """Ingests all capture runs into a new layered store; rows appended and rejected per table and run."""
