@@ -60,16 +60,19 @@ def as_of_pairs(crawl_runs: DataFrame, span: dt.timedelta = DAY, with_next: bool
             .where(F.col("period").isNotNull()))
 
 
-def history_summary(tables: Tables, span: dt.timedelta = DAY) -> DataFrame:
+def history_summary(tables: Tables, span: dt.timedelta = DAY, with_prior: bool = True) -> DataFrame:
     """Per (as_of_run, title): current and prior run counts and sums, as in ``period_summary``.
 
+    Without ``with_prior`` no totals are copied to the runs whose prior window holds them.
+
     The per-title run totals are hash-partitioned on ``title_id`` before they are fanned
     out, so every copy of a title lands in its title's task and the sums per
     (as_of_run, title) need no second shuffle of the fanned rows.  A title has at most
     one row per run, so no title overloads a task however many listings link it.
     """
     totals = title_run_totals(tables, tables.crawl_runs.where(F.col("taken_at").isNotNull())).repartition("title_id")
-    pairs = measured(as_of_pairs(tables.crawl_runs, span), "run-pairs")
+    pairs = as_of_pairs(tables.crawl_runs, span)
+    pairs = measured(pairs if with_prior else pairs.where(F.col("period") == CURRENT), "run-pairs")
     fanned = totals.join(pairs, "run_id")
     cur = F.col("period") == CURRENT
     prior = F.col("period") == PRIOR
@@ -100,7 +103,7 @@ def _top_per_run(summary: DataFrame, k: int) -> DataFrame:
 
 def top_reports(tables: Tables, k: int = 10, span: dt.timedelta = DAY) -> DataFrame:
     """``(as_of_run, as_of_at, title_id, total, rank)``: the top titles as of every run."""
-    return _top_per_run(history_summary(tables, span), k).select(
+    return _top_per_run(history_summary(tables, span, with_prior=False), k).select(
         "as_of_run", "as_of_at", "title_id", "total", "rank")
 
 

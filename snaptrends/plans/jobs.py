@@ -21,6 +21,7 @@ from snaptrends.operators import (
 from snaptrends.operators.sizing import measured
 from snaptrends.schemas import CAPTURES, LISTING_STATS
 from snaptrends.sources.layered import LayeredStore, new_attempt
+from snaptrends.streaming import alerts
 from snaptrends.streaming import captures as capture_stream
 from snaptrends.streaming import stats as stats_stream
 from snaptrends.streaming.state import file_stream
@@ -503,6 +504,16 @@ def ingest_stream(spark: SparkSession, store_dir: str) -> DataFrame:
     return store.appended("listing_stats").select("listing_id", "run_id", "supply", "demand")
 
 
+@published
+def surge_alerts(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Streams the counter table through the surge alerts and returns all alerts."""
+    work = scratch_path(spark, "surge_alerts")
+    tables = read_tables(spark, store_dir)
+    stream = file_stream(spark, table_path(store_dir, "listing_stats"), LISTING_STATS)
+    alerts.start_surge_alerts(spark, stream, tables, work, f"{work}/_checkpoint").awaitTermination()
+    return alerts.current_alerts(spark, tables.crawl_runs, work)
+
+
 # --- learned views --------------------------------------------------------------------
 
 @published

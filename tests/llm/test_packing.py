@@ -38,10 +38,10 @@ def check(spark, rows, length, most_open=4096):
 
 
 def test_every_token_has_one_place(spark):
-    words = ["the", " river's", "\n\n", "  çà", " 1234", "日本", "<|endoftext|>", " a", "!?", "\t x", "\x1c\x1f ", "\x00", " 're"]
+    words = ["the", " river's", "\n\n", "  çà", " 1234", "日本", "<|endoftext|>", " a", "!?", "\t x", "\x1c\x1f ", "\x00", " 're", "\xa0\x85", "x²½", "µªº", "×÷"]
     rng = np.random.default_rng(1)
     rows = [(i, "".join(rng.choice(words, rng.integers(0, 400))), "x") for i in range(200)]
-    rows += [(i, "".join(rng.choice([w for w in words if w.isascii()], 200)), "x") for i in range(200, 300)]
+    rows += [(i, "".join(rng.choice([w for w in words if max(w) < "\u0100"], 200)), "x") for i in range(200, 300)]
     rows += [(1000, None, None), (1001, ""), (1002, "long " * 30000), (1003, "z" * 5000)]
     check(spark, [(*r, "x")[:3] for r in rows], 256)
 

@@ -5,7 +5,9 @@ import io
 
 import pytest
 
+from snaptrends.operators.models import forecast_examples
 from snaptrends.plans import jobs
+from snaptrends.sources.store import read_tables
 from tests.conftest import scale_dir
 
 PARSING = {"listing_observations", "listing_details"}
@@ -13,6 +15,7 @@ CHECKED = ["leaderboard", "top_titles", "period_delta", "rising_titles", "fallin
            "top_history", "linked_stats", "refresh_queue", "run_summary", "check_stats", "check_listings",
            "unlinked_popular", "leaderboard_history", "delta_history", "top_streaks", "title_rank_moves",
            "daily_title_means", "listing_lifecycle", "approx_title_listings", "supply_quantiles",
+           "delta_drivers", "listing_retention", "format_trends",
            "capture_status", "metadata_records", "listing_observations", "listing_details", "latest_titles"]
 
 
@@ -53,6 +56,12 @@ def test_backfill_sums_fanned_rows_without_a_shuffle(spark):
     assert not any("as_of_at" in line for line in keys), text
 
 
+def test_forecast_shuffles_no_copies(spark):
+    tables = read_tables(spark, scale_dir("sf0.01"))
+    keys = [line for line in plan_text(forecast_examples(tables)).splitlines() if "hashpartitioning(" in line]
+    assert keys and not any("as_of_at" in line for line in keys), keys
+
+
 @pytest.mark.parametrize("name", sorted(PARSING))
 def test_page_bodies_are_never_shuffled(spark, name):
     text = plan_text(getattr(jobs, name)(spark, scale_dir("sf0.01")))

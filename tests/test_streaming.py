@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from snaptrends.operators import extract, ingest, trends
 from snaptrends.operators.reports import report_bundle
-from snaptrends.schemas import CAPTURES, LISTING_STATS
+from snaptrends.schemas import CAPTURES, CRAWL_RUNS, LISTING_STATS
 from snaptrends.sources.layered import LayeredStore
 from snaptrends.sources.store import read_table
+from snaptrends.streaming import alerts
 from snaptrends.streaming import captures as capture_stream
 from snaptrends.streaming import stats as stats_stream
 from snaptrends.streaming.state import RunTable, file_stream
@@ -188,3 +189,28 @@ def test_state_of_a_run_lies_in_few_files(spark):
     assert table.read().count() == 4000
     files = [f for r in range(5) for f in os.listdir(f"{table.path}/run_id={r}") if f.endswith(".parquet")]
     assert len(files) <= 10
+
+
+def test_alerts_equal_those_of_all_surges_in_any_order(spark):
+    """Four deliveries, the last of them late: it lifts listing 1's usual level, so that its first alert goes."""
+    start = dt.datetime(2024, 2, 1)
+    runs = [(i + 1, start + dt.timedelta(hours=6 * i)) for i in range(16)]
+    levels = {1: [10, None, 400, 10, 10, 10, 10, 10, 10, 10, 500, 10, 10, 10, 10, 10], 2: [50] * 9 + [900, 50, 3000, 50, 50, 50, 50]}
+    rows = [(listing, level, 0, i + 1) for listing, series in levels.items() for i, level in enumerate(series) if level is not None]
+    late = (1, 5000, 0, 2)
+    runs, store = spark.createDataFrame(runs, CRAWL_RUNS), hand_store(spark)
+    static = store.with_tables(crawl_runs=runs)
+    src, work = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="work-")
+
+    def deliver(name, part):
+        write_file(spark.createDataFrame(part, LISTING_STATS), src, name)
+        alerts.start_surge_alerts(spark, stream_of(spark, src, LISTING_STATS), static, work, os.path.join(work, "_checkpoint")).awaitTermination()
+        return sorted((r.listing_id, r.opened_at, r.last_at, r.surges, r.peak, r.closed) for r in alerts.current_alerts(spark, runs, work).collect())
+
+    at = lambda run: start + dt.timedelta(hours=6 * (run - 1))
+    deliver("b", [r for r in rows if r[3] > 8])
+    before = deliver("a", [r for r in rows if r[3] <= 8])
+    assert before == [(1, at(3), at(3), 1, 400, True), (1, at(11), at(11), 1, 500, True), (2, at(10), at(12), 2, 3000, False)]
+    assert deliver("c", rows[:5]) == before
+    assert deliver("d", [late]) == [(1, at(2), at(2), 1, 5000, True), *before[1:]]
+    assert {name[:9] for name in os.listdir(f"{work}/news")} == {"batch_id="}
