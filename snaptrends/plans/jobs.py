@@ -20,6 +20,7 @@ from snaptrends.operators import (
 )
 from snaptrends.operators.sizing import measured
 from snaptrends.schemas import CAPTURES, LISTING_STATS
+from snaptrends.sources import compaction
 from snaptrends.sources.layered import LayeredStore, new_attempt
 from snaptrends.streaming import alerts
 from snaptrends.streaming import captures as capture_stream
@@ -181,6 +182,15 @@ def dedupe_stats(spark: SparkSession, store_dir: str) -> DataFrame:
     return spark.read.schema(LISTING_STATS).parquet(out).select("listing_id", "run_id", "supply", "demand")
 
 
+@published
+def store_compaction(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Writes the store anew in few files, without rows of broken ingests; rows kept and removed by run."""
+    out = scratch_path(spark, "compacted")
+    counts = compaction.compact_store(spark, read_tables(spark, store_dir), out)
+    log.info("compacted store written to %s", out)
+    return counts
+
+
 @published
 def mended_stats(spark: SparkSession, store_dir: str) -> DataFrame:
     """Writes the counter table with false zeros replaced, partitioned by run, and reads it back."""
