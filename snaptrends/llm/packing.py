@@ -11,6 +11,7 @@ Every task packs the documents it reads; nothing is shuffled.
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -26,8 +27,13 @@ from snaptrends.llm.text import pieces
 
 # How byte-level BPE vocabularies split a text; no token crosses these borders.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# The same for texts of ASCII characters only, where plain classes are faster.
-ASCII_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"
+# The same for texts of Latin-1 characters, with letters, numbers and blanks listed, which is faster.
+LETTERS, NUMBERS, BLANKS = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff", "0-9\xb2\xb3\xb9\xbc-\xbe", "\t-\r \x85\xa0"
+LATIN_PIECES = (f"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTERS}]+| ?[{NUMBERS}]+| ?[^{BLANKS}{LETTERS}{NUMBERS}]+"
+                f"|[{BLANKS}]+(?![^{BLANKS}])|[{BLANKS}]+")
+# Byte-level vocabularies write printable bytes as themselves and others from character 256 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_SIGNS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
 ID_BYTES = 4
 PACKED = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -37,10 +43,11 @@ class PieceIds(dict):
 
     def __init__(self, tokenizer: Tokenizer, most: int = 1 << 19, longest: int = 64):
         super().__init__()
-        self.tokenizer, self.most, self.longest = tokenizer, most, longest
+        self.model, self.most, self.longest = tokenizer.model, most, longest
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(BYTE_SIGNS))
+        ids = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
         if len(piece) <= self.longest:
             if len(self) >= self.most:
                 self.clear()
@@ -51,10 +58,16 @@ class PieceIds(dict):
 @lru_cache(1)
 def encoder(tokenizer: str) -> Callable[[str], bytes]:
     """A function giving the ids of a text, kept for all tasks of a Python worker."""
-    vocabulary = Tokenizer.from_file(tokenizer)
-    vocabulary.encode_special_tokens = True
-    known, split, split_ascii = PieceIds(vocabulary), regex.compile(PIECES), re.compile(ASCII_PIECES)
-    return lambda text: b"".join(map(known.__getitem__, (split_ascii if text.isascii() else split).findall(text)))
+    known, any_split, latin_split = PieceIds(Tokenizer.from_file(tokenizer)), regex.compile(PIECES), re.compile(LATIN_PIECES)
+
+    def encode(text: str) -> bytes:
+        try:
+            text.encode("latin-1")
+            split = latin_split
+        except UnicodeEncodeError:
+            split = any_split
+        return b"".join(map(known.__getitem__, split.findall(text)))
+    return encode
 
 
 class Windows:
