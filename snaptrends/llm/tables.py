@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snaptrends.session import prepare, scratch_path
+from snaptrends.operators.sizing import measured
+from snaptrends.session import prepare
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,14 +15,5 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once into the shared folder and read it back.
-
-    Cuts the lineage, so that a lost executor costs no more than the work since this
-    table.  The files go when the application ends.
-    """
-    spark = df.sparkSession
-    path = scratch_path(spark, label)
-    df.write.parquet(path)
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(jpath)
-    return spark.read.schema(df.schema).parquet(path)
+    """``df`` written once and read back, so that a lost executor costs no more than the work since then."""
+    return measured(df, label)
