@@ -49,7 +49,10 @@ def compact_store(spark: SparkSession, tables: Tables, root: str) -> DataFrame:
     counts = []
     for name in ("titles", "listings", "listing_stats"):
         rows = getattr(compact, name)
-        rows.hint("rebalance", "run_id").write.partitionBy("run_id").parquet(table_path(folder, name))
+        # Only counters are read by run; the other tables are small beside them.
+        by_run = name == "listing_stats"
+        writer = rows.hint("rebalance", "run_id").write
+        (writer.partitionBy("run_id") if by_run else writer).parquet(table_path(folder, name))
         written = spark.read.schema(rows.schema).parquet(table_path(folder, name))
         tally = lambda df, column: df.groupBy("run_id").agg(F.count(F.lit(1)).alias(column))
         before = tally(getattr(tables, name), "found").join(tally(written, "kept"), "run_id", "left")
