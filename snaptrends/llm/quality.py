@@ -42,34 +42,44 @@ def line_features(piece: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.hstack([own, before, after]), length, owner
 
 
+def _products(steps: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Column sums of the product of each matrix with all before it in its text, up to a factor.
+
+    ``place`` is each matrix's place in its text.  Products of neighbours double their reach in
+    every pass, so a text of many lines takes few passes.
+    """
+    total, reach = steps.copy(), 1
+    while (at := np.flatnonzero(place >= reach)).size:
+        longer = np.einsum("nij,njk->nik", total[at - reach], total[at])
+        total[at] = longer / longer.max((1, 2), keepdims=True)
+        reach *= 2
+    sums = total.sum(1)
+    return sums / sums.sum(1, keepdims=True)
+
+
 class Chain:
-    """Lines of several texts, passed step by step with all texts that are long enough."""
+    """Lines of several texts, in order."""
 
     def __init__(self, owner: np.ndarray):
         _, first, counts = np.unique(owner, return_index=True, return_counts=True)
-        order = np.argsort(-counts, kind="stable")
-        self.first, self.counts = first[order], counts[order]
-        self.active = np.searchsorted(-self.counts, -np.arange(self.counts.max(initial=0)), "left")
+        self.place = np.arange(len(owner)) - np.repeat(first, counts)
+        self.left = np.repeat(counts, counts) - 1 - self.place
 
     def marginals(self, unary: np.ndarray, ties: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Probability of each line being good, and expected numbers of transitions."""
         good = 1 / (1 + np.exp(-np.clip(unary, -30, 30)))
         local, step = np.stack([1 - good, good], axis=1), np.exp(ties - ties.max())
-        forward, backward = local.copy(), np.ones_like(local)
-        pairs = np.zeros((2, 2))
-        for t in range(1, len(self.active)):
-            at = self.first[:self.active[t]] + t
-            now = local[at] * (forward[at - 1] @ step)
-            forward[at] = now / now.sum(1, keepdims=True)
-        for t in range(len(self.active) - 1, 0, -1):
-            at = self.first[:self.active[t]] + t
-            ahead = local[at] * backward[at]
-            both = forward[at - 1][:, :, None] * step * ahead[:, None, :]
-            pairs += (both / both.sum((1, 2), keepdims=True)).sum(0)
-            now = ahead @ step.T
-            backward[at - 1] = now / now.sum(1, keepdims=True)
+        later = np.flatnonzero(self.place > 0)
+        # From the line before to each line; a text's first line has none before.
+        steps = local[:, None, :] * np.eye(2)
+        steps[later] = local[later][:, None, :] * step
+        onward = np.broadcast_to(np.eye(2), steps.shape).copy()
+        onward[later - 1] = steps[later].transpose(0, 2, 1)
+        forward = _products(steps, self.place)
+        backward = _products(onward[::-1], self.left[::-1])[::-1]
+        pairs = forward[later - 1][:, :, None] * steps[later] * backward[later][:, None, :]
         both = forward * backward
-        return both[:, 1] / both.sum(1), pairs
+        return both[:, 1] / both.sum(1), (pairs / pairs.sum((1, 2), keepdims=True)).sum(0)
 
 
 def fit(features: np.ndarray, owner: np.ndarray, label: np.ndarray, rounds: int = 150) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
