@@ -10,6 +10,7 @@ Texts far from the centre by Mahalanobis distance are rejected.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -146,12 +147,18 @@ def estimates(rows: DataFrame, wider: DataFrame | None = None, weight: float = 0
     return found.select("pool", "n", "sums", "products", "center", "inverse", "typical")
 
 
-def judge(docs: DataFrame, limit: float = 60.0, language_rows: int = LANGUAGE_ROWS) -> DataFrame:
+def distance_limit(beyond: float) -> float:
+    """Squared distance that a share ``beyond`` of normal data exceeds (Wilson and Hilferty's approximation)."""
+    spread = 2 / (9 * len(VECTOR))
+    return len(VECTOR) * (1 - spread + NormalDist().inv_cdf(1 - beyond) * spread ** 0.5) ** 3
+
+
+def judge(docs: DataFrame, beyond: float = 1e-6, language_rows: int = LANGUAGE_ROWS) -> DataFrame:
     """``doc_id``, the counts of COUNTS, ``base_failed``, ``distance`` and ``kept`` for every row.
 
     ``docs`` has ``doc_id, text, lang, source``.  A text fails the base rules with under 20
     words, or over 30 % of its words in repeated windows of 8; null and empty texts do.
-    Others are rejected when their squared distance exceeds ``limit``; distances are measured
+    Others are rejected at a squared distance that a share ``beyond`` of normal data exceeds; distances are measured
     in units that make a pool's median what it is for normal data, but never below 1.  Each
     pool's estimate is drawn towards its language's as by ``language_rows`` more documents, so
     no size makes a pool change its measure at once; null languages and sources are values
@@ -167,8 +174,7 @@ def judge(docs: DataFrame, limit: float = 60.0, language_rows: int = LANGUAGE_RO
     judged = rows.filter("not base_failed")
     languages = stored(estimates(judged.select(F.col("wider").alias("pool"), *VECTOR)), "languages")
     found = stored(estimates(judged, languages, language_rows), "pools").select("pool", "center", "inverse", "typical")
-    median = len(VECTOR) * (1 - 2 / (9 * len(VECTOR))) ** 3
-    scaled = distance() / F.greatest(F.col("typical") / median, F.lit(1.0))
+    scaled = distance() / F.greatest(F.col("typical") / distance_limit(0.5), F.lit(1.0))
     return (rows.join(found, "pool", "left").withColumn("distance", scaled)
             .select("doc_id", *COUNTS, "base_failed", "distance",
-                    (~F.col("base_failed") & F.coalesce(F.col("distance") <= limit, F.lit(True))).alias("kept")))
+                    (~F.col("base_failed") & F.coalesce(F.col("distance") <= distance_limit(beyond), F.lit(True))).alias("kept")))
