@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snaptrends.operators.sizing import measured
+from snaptrends.operators.sizing import dealt_for_fan_out, measured
 from snaptrends.functions.exact import rounded_mean, rounded_mean_difference
 from snaptrends.operators.trends import title_run_totals
 from snaptrends.operators.windows import CURRENT, DAY, PRIOR
@@ -68,9 +68,11 @@ def history_summary(tables: Tables, span: dt.timedelta = DAY, with_prior: bool =
     The per-title run totals are hash-partitioned on ``title_id`` before they are fanned
     out, so every copy of a title lands in its title's task and the sums per
     (as_of_run, title) need no second shuffle of the fanned rows.  A title has at most
-    one row per run, so no title overloads a task however many listings link it.
+    one row per run, so no title overloads a task however many listings link it.  There are
+    enough tasks for the copies' sums to fit their memory.
     """
-    totals = title_run_totals(tables, tables.crawl_runs.where(F.col("taken_at").isNotNull())).repartition("title_id")
+    totals = dealt_for_fan_out(title_run_totals(tables, tables.crawl_runs.where(F.col("taken_at").isNotNull())),
+                               "title_id", tables.listing_stats)
     pairs = as_of_pairs(tables.crawl_runs, span)
     pairs = measured(pairs if with_prior else pairs.where(F.col("period") == CURRENT), "run-pairs")
     fanned = totals.join(pairs, "run_id")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from snaptrends.operators import models, sizing
+from snaptrends.operators import history, models, sizing
 from snaptrends.sources.store import read_tables
 
 
@@ -10,7 +10,7 @@ def plan_of(df):
     return df._jdf.queryExecution().toString()
 
 
-@pytest.mark.parametrize("job", [models.forecast_examples])
+@pytest.mark.parametrize("job", [history.delta_history, history.leaderboard_history, history.top_reports, models.forecast_examples])
 def test_copies_for_every_window_get_tasks_by_counter_rows(spark, base_dir, monkeypatch, job):
     monkeypatch.setattr(sizing, "FANNED_ROWS", 1 / 77)
     assert "hashpartitioning(title_id" in (plan := plan_of(job(read_tables(spark, base_dir))))
