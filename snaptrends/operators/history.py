@@ -1,26 +1,21 @@
 """Reports recomputed as of every stored run, and whole-history trend tables.
 
-Backfilling a report for every run needs, for each ``as_of`` run, the runs of its
-current and prior windows.  That is a range join on time; it is done as an
-equi-join on day buckets: each ``as_of`` run is paired with the runs of its own and
-the two previous ``span`` buckets, then filtered to the exact window edges.  Both
-sides are ``crawl_runs``, one row per run, so the pair table is small and is
-broadcast after a count check.
-
-Per-title run totals (one row per title and run, already far smaller than the
-counter rows) are then fanned out to the ``as_of`` runs whose windows contain
-their run - at most ``2 * span / cadence`` copies - and summed per (as_of, title)
-with map-side partial aggregation.
+Moments are the distinct times of runs, numbered from 1; reports as of one moment are equal.  A
+run belongs to the windows of consecutive moments, so it enters each window at one and leaves it
+at another; these numbers are worked out once for each run, on ``crawl_runs`` alone.  A title's run
+totals are then added where their run enters and taken away where it leaves: running sums over
+these few changes are the sums of every window, and hold until the next change.  So totals are
+never copied to all the windows that contain them, and only reports have a row for each.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snaptrends.operators.sizing import dealt_for_fan_out, measured
+from snaptrends.operators.sizing import bounded_broadcast, dealt_for_fan_out
 from snaptrends.functions.exact import rounded_mean, rounded_mean_difference
 from snaptrends.operators.trends import title_run_totals
 from snaptrends.operators.windows import CURRENT, DAY, PRIOR
@@ -29,124 +24,135 @@ from snaptrends.sources.store import Tables
 NEXT = "next"
 
 
-def _bucket(ts_col: str, span: dt.timedelta):
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    seconds = F.timestamp_diff("SECOND", epoch, F.col(ts_col))
-    return F.floor(seconds / F.lit(int(span.total_seconds()))).cast("bigint")
+def report_sequence(crawl_runs: DataFrame) -> DataFrame:
+    """``(as_of_run, report_no, moment)``: reports numbered 1.. by (taken_at, run_id), and their moments.
+
+    ``crawl_runs`` has one row per run, a dimension of the crawl schedule, so one
+    ordered window over it is cheap.
+    """
+    return crawl_runs.where(F.col("taken_at").isNotNull()).select(
+        F.col("run_id").alias("as_of_run"),
+        F.row_number().over(Window.orderBy("taken_at", "run_id")).cast("bigint").alias("report_no"),
+        F.dense_rank().over(Window.orderBy("taken_at")).cast("bigint").alias("moment"))
 
 
-def as_of_pairs(crawl_runs: DataFrame, span: dt.timedelta = DAY, with_next: bool = False) -> DataFrame:
-    """``(as_of_run, as_of_at, run_id, period)`` for every run as ``as_of``.
+def window_edges(crawl_runs: DataFrame, span: dt.timedelta = DAY) -> DataFrame:
+    """The first moments at which each run belongs to a window, and no longer does.
 
-    Only runs with ``taken_at <= as_of`` are visible; ``period`` is ``current`` for
-    ``as_of - span < taken_at`` and ``prior`` for ``as_of - 2*span < taken_at < as_of - span``.
-    With ``with_next``, runs with ``as_of < taken_at <= as_of + span`` are paired as
-    ``next`` (the period a forecast made at ``as_of`` is about).
+    Only runs with ``taken_at <= as_of`` are visible: ``current`` holds ``as_of - span < taken_at``
+    and ``prior`` holds ``as_of - 2*span < taken_at < as_of - span``.  ``next`` holds
+    ``as_of < taken_at <= as_of + span`` (the period a forecast made at ``as_of`` is about) and
+    ends where ``current`` begins.
     """
-    runs = crawl_runs.where(F.col("taken_at").isNotNull()).select("run_id", "taken_at")
-    ahead = 1 if with_next else 0
-    anchors = (runs.select(F.col("run_id").alias("as_of_run"), F.col("taken_at").alias("as_of_at"))
-               .withColumn("bucket", F.explode(F.sequence(_bucket("as_of_at", span) - 2,
-                                                          _bucket("as_of_at", span) + ahead))))
-    visible = runs.withColumn("bucket", _bucket("taken_at", span))
-    pairs = anchors.join(visible, "bucket").drop("bucket")
-    micros = int(span.total_seconds() * 1_000_000)
-    age = F.timestamp_diff("MICROSECOND", F.col("taken_at"), F.col("as_of_at"))
-    period = (F.when((age >= 0) & (age < micros), F.lit(CURRENT))
-              .when((age > micros) & (age < 2 * micros), F.lit(PRIOR)))
+    at = F.unix_micros(F.col("taken_at").cast("timestamp"))
+    runs = crawl_runs.where(F.col("taken_at").isNotNull()).select("run_id", at.alias("at"))
+    before = F.lag("at").over(Window.orderBy("at"))
+    runs = runs.withColumn("new", F.when(before == F.col("at"), 0).otherwise(1))
+    length = span // dt.timedelta(microseconds=1)
+
+    def moment(later: int) -> Column:
+        """The first moment at least so many microseconds later than the run."""
+        earlier = Window.orderBy("at").rangeBetween(Window.unboundedPreceding, later - 1)
+        return F.coalesce(F.sum("new").over(earlier), F.lit(0)) + 1
+
+    return runs.select("run_id", moment(-length).alias("next_from"), moment(0).alias("current_from"),
+                       moment(length).alias("current_to"), moment(length + 1).alias("prior_from"),
+                       moment(2 * length).alias("prior_to"))
+
+
+def _changes(with_prior: bool, with_next: bool) -> Column:
+    """What a run changes: moments, each with 1 or -1 for the windows that it enters or leaves there."""
+    def change(moment: str, **steps: int) -> Column:
+        return F.struct(F.col(moment).alias("moment"), *[F.lit(steps.get(p, 0)).alias(p) for p in (CURRENT, PRIOR, NEXT)])
+
+    changes = [change("current_from", current=1, next=-int(with_next)), change("current_to", current=-1)]
+    if with_prior:
+        changes += [change("prior_from", prior=1), change("prior_to", prior=-1)]
     if with_next:
-        period = period.when((age < 0) & (age >= -micros), F.lit(NEXT))
-    return (pairs.select("as_of_run", "as_of_at", "run_id", period.alias("period"))
-            .where(F.col("period").isNotNull()))
-
+        changes.append(change("next_from", next=1))
+    return F.array(*changes)
 
-def history_summary(tables: Tables, span: dt.timedelta = DAY, with_prior: bool = True) -> DataFrame:
-    """Per (as_of_run, title): current and prior run counts and sums, as in ``period_summary``.
 
-    Without ``with_prior`` no totals are copied to the runs whose prior window holds them.
+def window_sums(tables: Tables, span: dt.timedelta = DAY, with_prior: bool = True, with_next: bool = False) -> DataFrame:
+    """Per title counted in the current window: run counts and sums of the windows as of every moment.
 
-    The per-title run totals are hash-partitioned on ``title_id`` before they are fanned
-    out, so every copy of a title lands in its title's task and the sums per
-    (as_of_run, title) need no second shuffle of the fanned rows.  A title has at most
-    one row per run, so no title overloads a task however many listings link it.  There are
-    enough tasks for the copies' sums to fit their memory.
+    One row stands for the moments ``first`` to ``last``, between which no sum changes.  The
+    totals are partitioned on ``title_id`` once, and all that follows stays in these tasks.  A title
+    has at most one total per run, so no title overloads a task however many listings link it.
     """
     totals = dealt_for_fan_out(title_run_totals(tables, tables.crawl_runs.where(F.col("taken_at").isNotNull())),
                                "title_id", tables.listing_stats)
-    pairs = as_of_pairs(tables.crawl_runs, span)
-    pairs = measured(pairs if with_prior else pairs.where(F.col("period") == CURRENT), "run-pairs")
-    fanned = totals.join(pairs, "run_id")
-    cur = F.col("period") == CURRENT
-    prior = F.col("period") == PRIOR
-
-    def sum_if(cond, col):
-        return F.coalesce(F.sum(F.when(cond, F.col(col))), F.lit(0)).cast("bigint")
-
-    return fanned.groupBy("as_of_run", "as_of_at", "title_id").agg(
-        F.count(F.when(cur, 1)).alias("cur_runs"),
-        sum_if(cur, "supply").alias("cur_supply"),
-        sum_if(cur, "demand").alias("cur_demand"),
-        sum_if(cur, "total").alias("cur_total"),
-        F.count(F.when(prior, 1)).alias("prior_runs"),
-        sum_if(prior, "total").alias("prior_sum"),
-    )
+    # One row per run, a dimension of the crawl schedule.
+    edges = bounded_broadcast(window_edges(tables.crawl_runs, span))
+    line = Window.partitionBy("title_id").orderBy("moment")
+    so_far = line.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def runs(period: str) -> Column:
+        return F.sum(period).over(so_far)
+
+    def total(period: str) -> Column:
+        return F.coalesce(F.sum(F.col(period) * F.col("total")).over(so_far), F.lit(0))
+
+    sums = totals.join(edges, "run_id").select("title_id", "total", F.inline(_changes(with_prior, with_next))).select(
+        "title_id", F.col("moment").alias("first"), (F.lead("moment").over(line) - 1).alias("last"),
+        runs(CURRENT).alias("cur_runs"), total(CURRENT).alias("cur_total"),
+        runs(PRIOR).alias("prior_runs"), total(PRIOR).alias("prior_sum"),
+        runs(NEXT).alias("next_runs"), total(NEXT).alias("next_sum"))
+    return sums.where((F.col("cur_runs") > 0) & (F.col("first") <= F.col("last")))
+
 
+def _each_moment(sums: DataFrame) -> DataFrame:
+    """A row for every ``moment`` that a row stands for."""
+    return sums.withColumn("moment", F.explode(F.sequence("first", "last"))).drop("first", "last")
 
-def _top_per_run(summary: DataFrame, k: int) -> DataFrame:
-    """Top ``k`` titles per ``as_of`` run by rounded current mean total, ties by title id.
 
-    ``row_number() <= k`` over a per-run window is planned as a window group limit,
-    which keeps only k rows per run on the map side before the shuffle.
+def _with_runs(reports: DataFrame, crawl_runs: DataFrame) -> DataFrame:
+    """The reports of every moment for each run of that moment."""
+    return reports.join(bounded_broadcast(report_sequence(crawl_runs)), "moment")
+
+
+def _top_per_run(sums: DataFrame, k: int) -> DataFrame:
+    """Top ``k`` titles per moment by rounded current mean total, ties by title id.
+
+    ``row_number() <= k`` over a per-moment window is planned as a window group limit,
+    which keeps only k rows per moment on the map side before the shuffle.
     """
-    means = summary.where(F.col("cur_runs") > 0).withColumn("total", rounded_mean("cur_total", "cur_runs"))
-    w = Window.partitionBy("as_of_run").orderBy(F.col("total").desc(), F.col("title_id").asc())
+    means = _each_moment(sums.withColumn("total", rounded_mean("cur_total", "cur_runs")))
+    w = Window.partitionBy("moment").orderBy(F.col("total").desc(), F.col("title_id").asc())
     return means.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
 def top_reports(tables: Tables, k: int = 10, span: dt.timedelta = DAY) -> DataFrame:
-    """``(as_of_run, as_of_at, title_id, total, rank)``: the top titles as of every run."""
-    return _top_per_run(history_summary(tables, span, with_prior=False), k).select(
-        "as_of_run", "as_of_at", "title_id", "total", "rank")
+    """``(as_of_run, report_no, title_id, total, rank)``: the top titles as of every run."""
+    top = _top_per_run(window_sums(tables, span, with_prior=False), k)
+    return _with_runs(top, tables.crawl_runs).select("as_of_run", "report_no", "title_id", "total", "rank")
 
 
 def leaderboard_history(tables: Tables, k: int = 10, span: dt.timedelta = DAY) -> DataFrame:
     """The leaderboard as of every stored run: top ``k`` by current mean, kept if seen in the prior window."""
-    top = _top_per_run(history_summary(tables, span), k).where(F.col("prior_runs") > 0)
+    top = _top_per_run(window_sums(tables, span), k).where(F.col("prior_runs") > 0)
     scored = (top.withColumn("prior_total", rounded_mean("prior_sum", "prior_runs"))
               .withColumn("delta", rounded_mean_difference("cur_total", "cur_runs", "prior_sum", "prior_runs")))
-    w = Window.partitionBy("as_of_run").orderBy(F.col("total").desc(), F.col("title_id").asc())
-    return (scored.withColumn("rank", F.row_number().over(w))
+    w = Window.partitionBy("moment").orderBy(F.col("total").desc(), F.col("title_id").asc())
+    return (_with_runs(scored.withColumn("rank", F.row_number().over(w)), tables.crawl_runs)
             .select("as_of_run", "title_id", "total", "prior_total", "delta", "rank"))
 
 
 def delta_history(tables: Tables, span: dt.timedelta = DAY) -> DataFrame:
     """Every title's change in mean total, as of every stored run."""
-    summary = history_summary(tables, span)
-    both = summary.where((F.col("cur_runs") > 0) & (F.col("prior_runs") > 0))
-    return both.select(
-        "as_of_run", "title_id",
+    both = window_sums(tables, span).where(F.col("prior_runs") > 0)
+    deltas = both.select(
+        "first", "last", "title_id",
         rounded_mean("prior_sum", "prior_runs").alias("prior_total"),
         rounded_mean("cur_total", "cur_runs").alias("total"),
         rounded_mean_difference("cur_total", "cur_runs", "prior_sum", "prior_runs").alias("delta"),
     )
-
-
-def report_sequence(crawl_runs: DataFrame) -> DataFrame:
-    """``(as_of_run, report_no)``: reports numbered 1.. by (taken_at, run_id).
-
-    ``crawl_runs`` has one row per run, a dimension of the crawl schedule, so one
-    ordered window over it is cheap.
-    """
-    w = Window.orderBy("taken_at", "run_id")
-    return (crawl_runs.where(F.col("taken_at").isNotNull())
-            .select(F.col("run_id").alias("as_of_run"), F.row_number().over(w).cast("bigint").alias("report_no")))
+    return _with_runs(_each_moment(deltas), tables.crawl_runs).select("as_of_run", "title_id", "prior_total", "total", "delta")
 
 
 def title_rank_moves(tables: Tables, k: int = 10, span: dt.timedelta = DAY) -> DataFrame:
     """Each title's top-k rank in every report but the first, with its rank in the report before."""
-    seq = report_sequence(tables.crawl_runs)
-    reports = (top_reports(tables, k, span).join(seq, "as_of_run")
-               .select("as_of_run", "report_no", "title_id", "rank"))
+    reports = top_reports(tables, k, span)
     previous = reports.select((F.col("report_no") + 1).alias("report_no"), "title_id",
                               F.col("rank").alias("prev_rank"))
     moves = (reports.where(F.col("report_no") > 1)
@@ -163,8 +169,7 @@ def top_streaks(tables: Tables, k: int = 10, span: dt.timedelta = DAY) -> DataFr
     Consecutive reports are found with the gaps-and-islands rule: within one title,
     ``report_no - row_number()`` is constant along a streak.
     """
-    seq = report_sequence(tables.crawl_runs)
-    reports = top_reports(tables, k, span).join(seq, "as_of_run")
+    reports = top_reports(tables, k, span)
     by_title = Window.partitionBy("title_id").orderBy("report_no")
     islands = reports.withColumn("island", F.col("report_no") - F.row_number().over(by_title))
     streaks = (islands.groupBy("title_id", "island")

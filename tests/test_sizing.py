@@ -1,9 +1,13 @@
 """Tasks stay small however large the store is."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from snaptrends.operators import history, models, sizing
 from snaptrends.sources.store import read_tables
+from tests.fixtures import hand_store
 
 
 def plan_of(df):
@@ -15,3 +19,24 @@ def test_copies_for_every_window_get_tasks_by_counter_rows(spark, base_dir, monk
     monkeypatch.setattr(sizing, "FANNED_ROWS", 1 / 77)
     assert "hashpartitioning(title_id" in (plan := plan_of(job(read_tables(spark, base_dir))))
     assert ", 77), REPARTITION_BY_NUM" in plan
+
+
+@pytest.mark.parametrize("job", [history.delta_history, models.forecast_examples])
+def test_windows_are_never_shuffled(spark, base_dir, job):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        keys = set(re.findall(r"hashpartitioning\((\w+)#", plan_of(job(read_tables(spark, base_dir)))))
+    finally:
+        spark.conf.set(threshold, before)
+    assert "title_id" in keys and keys <= {"listing_id", "run_id", "title_id"}
+
+
+def test_runs_of_one_time_share_their_windows(spark):
+    tables = hand_store(spark)
+    twins = tables.crawl_runs.withColumn("run_id", F.col("run_id") + 100)
+    more = tables.with_tables(crawl_runs=tables.crawl_runs.unionByName(twins))
+    assert models.forecast_examples(more).count() == models.forecast_examples(tables).count() > 0
+    once, twice = ([tuple(r) for r in history.delta_history(t).collect()] for t in (tables, more))
+    assert once and sorted(twice) == sorted(once + [(run + 100, *row) for run, *row in once])
