@@ -9,7 +9,8 @@ from snaptrends.sources.store import table_path
 @pytest.fixture()
 def settings(spark):
     """Restores the settings that a job fits to its store."""
-    names = ["spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+    names = ["spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+             "spark.sql.files.maxPartitionBytes", "spark.sql.execution.arrow.maxBytesPerBatch"]
     before = {name: spark.conf.get(name, None) for name in names}
     yield
     for name, value in before.items():
@@ -25,3 +26,13 @@ def test_partitions_grow_with_the_store(spark, base_dir, monkeypatch, settings):
     many = int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum"))
     assert few == 8 and many > 100
     assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == f"{session.SHUFFLED_PER_TASK}b"
+
+
+def test_tasks_and_python_workers_get_few_bytes_at_once(spark, base_dir, settings):
+    read, batch = "spark.sql.files.maxPartitionBytes", "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(read, "128m")
+    spark.conf.set(batch, "1m")
+    session.fit_shuffles(spark, [table_path(base_dir, "listings")])
+    assert spark.conf.get(read) == f"{session.STORED_PER_TASK}b"
+    # A smaller size that the session asks for stays.
+    assert spark.conf.get(batch) == f"{1 << 20}b"
