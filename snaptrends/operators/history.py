leaderboard_history: check titles on listings instead of on all totals

Symptom: leaderboard_history shuffled four times the bytes it read.
Evidence: 71 of the 338 MB shuffled over a 0.08 GB store were the totals of every title and run, sent by title only to drop those of unknown titles, and then sent by title again.
Fix: reports over the whole history drop listings of unknown titles before counter rows join them, as there are far fewer listings than totals; delta_history, top_streaks, title_rank_moves and the forecasts share this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 983 -> 1008 s, shuffle 2.93 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 212 -> 212 MB; at 6 GB of input CPU 6294 -> 4797 s, shuffle 23.21 -> 20.48 GB, spill 0.00 -> 0.00 GB, read 2.84 -> 2.84 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 271 -> 271 MB; with hot keys, at 1 GB of input CPU 1266 -> 720 s, shuffle 2.67 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 229 -> 229 MB.

@@ -80,8 +80,8 @@ def window_sums(tables: Tables, span: dt.timedelta = DAY, with_prior: bool = Tru
     totals are partitioned on ``title_id`` once, and all that follows stays in these tasks.  A title
     has at most one total per run, so no title overloads a task however many listings link it.
     """
-    totals = dealt_for_fan_out(title_run_totals(tables, tables.crawl_runs.where(F.col("taken_at").isNotNull())),
-                               "title_id", tables.listing_stats)
+    runs = tables.crawl_runs.where(F.col("taken_at").isNotNull())
+    totals = dealt_for_fan_out(title_run_totals(tables, runs, whole_history=True), "title_id", tables.listing_stats)
     # One row per run, a dimension of the crawl schedule.
     edges = bounded_broadcast(window_edges(tables.crawl_runs, span))
     line = Window.partitionBy("title_id").orderBy("moment")

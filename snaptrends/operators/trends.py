@@ -14,7 +14,8 @@ Plan shape, shared by all reports:
 4. rows are summed per (title, run) with map-side partial aggregation, which keeps a
    hot title or a huge run from landing in one task;
 5. only then are titles checked against ``titles`` - on aggregated rows, so a title
-   linked by a third of all listings costs one row, not a third of the data.
+   linked by a third of all listings costs one row, not a third of the data.  Reports over
+   the whole history check the listings instead, before they meet any counter row.
 
 One aggregation yields both windows' sums and counts per title, so deltas and
 newcomers need no join between the two windows.
@@ -58,15 +59,25 @@ def linked_rows(tables: Tables, runs: DataFrame, carry: tuple[str, ...] = ()) ->
     return stats.join(links, "listing_id").distinct()
 
 
-def title_run_totals(tables: Tables, runs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """``(title_id, run_id, *carry, supply, demand, total)``: 64-bit sums per title and run."""
+def title_run_totals(tables: Tables, runs: DataFrame, carry: tuple[str, ...] = (),
+                     whole_history: bool = False) -> DataFrame:
+    """``(title_id, run_id, *carry, supply, demand, total)``: 64-bit sums per title and run.
+
+    Titles are checked on the sums of a few runs, but for the ``whole_history`` on the listings,
+    which are far fewer than its sums.
+    """
+    known = tables.titles.select("title_id")
+    if whole_history:
+        # Listings pass the hashed ids one by one, so that many listings of one title need no memory.
+        listings = tables.listings.join(known.hint("shuffle_hash"), "title_id", "left_semi")
+        tables = tables.with_tables(listings=listings)
     rows = linked_rows(tables, runs, carry)
     totals = (rows.groupBy("title_id", "run_id", *carry)
               .agg(F.sum(F.col("supply").cast("bigint")).alias("supply"),
                    F.sum(F.col("demand").cast("bigint")).alias("demand")))
-    known = tables.titles.select("title_id")
-    return (totals.join(known, "title_id", "left_semi")
-            .withColumn("total", F.col("supply") + F.col("demand"))
+    if not whole_history:
+        totals = totals.join(known, "title_id", "left_semi")
+    return (totals.withColumn("total", F.col("supply") + F.col("demand"))
             .select("title_id", "run_id", *carry, "supply", "demand", "total"))
 
 
