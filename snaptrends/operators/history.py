@@ -93,7 +93,9 @@ def window_sums(tables: Tables, span: dt.timedelta = DAY, with_prior: bool = Tru
     def total(period: str) -> Column:
         return F.coalesce(F.sum(F.col(period) * F.col("total")).over(so_far), F.lit(0))
 
-    sums = totals.join(edges, "run_id").select("title_id", "total", F.inline(_changes(with_prior, with_next))).select(
+    # Each total becomes several changes, which the windows sort much faster when their titles lie together.
+    dated = totals.join(edges, "run_id").sortWithinPartitions("title_id")
+    sums = dated.select("title_id", "total", F.inline(_changes(with_prior, with_next))).select(
         "title_id", F.col("moment").alias("first"), (F.lead("moment").over(line) - 1).alias("last"),
         runs(CURRENT).alias("cur_runs"), total(CURRENT).alias("cur_total"),
         runs(PRIOR).alias("prior_runs"), total(PRIOR).alias("prior_sum"),

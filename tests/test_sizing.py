@@ -73,3 +73,8 @@ def test_runs_of_one_time_share_their_windows(spark):
     assert models.forecast_examples(more).count() == models.forecast_examples(tables).count() > 0
     once, twice = ([tuple(r) for r in history.delta_history(t).collect()] for t in (tables, more))
     assert once and sorted(twice) == sorted(once + [(run + 100, *row) for run, *row in once])
+
+
+def test_totals_are_sorted_by_title_before_they_fan_out(spark, base_dir):
+    plan = plan_of(history.delta_history(read_tables(spark, base_dir))).split("== Physical Plan ==")[1]
+    assert re.search(r"Generate inline.*\n(.*Project.*\n)?.* Sort \[title_id#\w+ ASC NULLS FIRST\], false", plan)
